@@ -1,8 +1,7 @@
-"""Product matching: fused vectors and nearest-neighbour search without all pairs.
+"""Product matching: fused vectors and nearest-neighbour search in bounded blocks.
 
-Exact 1-nearest-neighbour search uses pivots and the triangle inequality, so a
-query is compared only with the gallery rows that can still beat the best
-distance it already knows:
+Exact 1-nearest-neighbour search uses pivots and the triangle inequality to skip
+gallery cells that cannot hold a closer row:
 
 1. A bounded sample of gallery vectors per group becomes the pivots; they are
    broadcast (their size is capped by ``max_pivots``).
@@ -11,14 +10,16 @@ distance it already knows:
 3. Every query measures its distance ``dq`` to each pivot. The nearest pivot is
    itself a gallery row, so ``ub = min dq`` bounds the answer. Only cells with
    ``dq - radius <= ub`` can hold a closer row; the query is sent to those.
-4. In a candidate cell, a row with ``|dq - dg| > ub`` cannot be closer either,
-   so its distance is never computed.
+4. Distances inside a cell are computed a block at a time with NumPy, and each
+   block returns one best row per query; no pair ever becomes a row.
 
 Cells larger than ``block_rows`` are salted into sub-blocks by a hash of the
-path, so a cell holding a third of the gallery still spreads over many tasks.
-With ``slack > 1`` the same plan becomes an approximate search whose answer is
-at most ``slack`` times the exact distance: cells and rows are pruned against
-``ub / slack``, and the cell of the nearest pivot is always searched.
+path, and the queries of a group are cut into chunks of about ``block_rows``, so
+a cell holding a third of the gallery, or probed by every query, still spreads
+over many tasks of bounded size. With ``slack > 1`` the same plan becomes an
+approximate search whose answer is at most ``slack`` times the exact distance:
+cells are pruned against ``ub / slack``, and the cell of the nearest pivot, which
+holds a row at distance ``ub``, is always searched in full.
 """
 
 from __future__ import annotations
@@ -122,6 +123,38 @@ def _pivot_distances(x: np.ndarray, pivots: np.ndarray, chunk: int = 512) -> np.
     return out
 
 
+def _block_best(queries: pd.DataFrame, gallery: pd.DataFrame) -> pd.DataFrame:
+    """Nearest row of ``gallery`` for each row of ``queries``, ties to the smaller path.
+
+    Squared differences are summed dimension by dimension in double, the same
+    order of additions as a left fold over the vector, so equal inputs give equal
+    sums wherever they are computed.
+    """
+    gallery = gallery.sort_values("match_path", kind="stable")
+    q = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
+    g = np.stack(gallery["g_embedding"].to_numpy()).astype(np.float64)
+    best = np.empty(len(q), dtype=np.int64)
+    d2 = np.empty(len(q), dtype=np.float64)
+    for s in range(0, len(q), 256):
+        acc = np.zeros((min(256, len(q) - s), len(g)), dtype=np.float64)
+        for k in range(q.shape[1]):
+            diff = q[s : s + 256, k, None] - g[None, :, k]
+            acc += diff * diff
+        idx = acc.argmin(axis=1)
+        best[s : s + len(idx)] = idx
+        d2[s : s + len(idx)] = acc[np.arange(len(idx)), idx]
+    return pd.DataFrame(
+        {
+            "__g": queries["__g"].to_numpy(),
+            "path": queries["path"].to_numpy(),
+            "label": queries["label"].to_numpy(),
+            "prediction": gallery["prediction"].to_numpy()[best],
+            "match_path": gallery["match_path"].to_numpy()[best],
+            "d2": d2,
+        }
+    )
+
+
 def nearest_neighbours(
     queries: DataFrame,
     gallery: DataFrame,
@@ -136,6 +169,12 @@ def nearest_neighbours(
     ``by``, ``path``, ``barcoded_product_id``, ``embedding``. Returns ``by``,
     ``path``, ``label``, ``prediction`` (the match's barcode), ``match_path`` and
     ``distance``. Ties go to the smallest gallery path. ``slack = 1`` is exact.
+
+    Work units are (cell, gallery sub-block, query chunk): a gallery sub-block
+    holds at most ``block_rows`` rows and a query chunk about ``block_rows``
+    queries, so neither side of a unit grows with the data or with a hot cell.
+    Each unit computes its distances as one NumPy array operation and returns
+    only its best row per query; a final ``min_by`` picks the winner.
     """
     keys = list(by)
     spark = gallery.sparkSession
@@ -144,6 +183,8 @@ def nearest_neighbours(
 
     pivots = choose_pivots(gal, keys, max_pivots)
     pivots_b = spark.sparkContext.broadcast(pivots)
+    query_rows = {r["__g"]: r["n"] for r in qry.groupBy("__g").agg(F.count("*").alias("n")).collect()}
+    chunks = {g: max(1, -(-n // block_rows)) for g, n in query_rows.items()}
 
     assigned_schema = T.StructType(
         gal.schema.fields + [T.StructField("cell", T.IntegerType()), T.StructField("dg", T.DoubleType())]
@@ -170,22 +211,29 @@ def nearest_neighbours(
     for r in stats:
         cells.setdefault(r["__g"], {})[r["cell"]] = (r["radius"], max(1, -(-r["n"] // block_rows)))
     cells_b = spark.sparkContext.broadcast(cells)
-    blocks = spark.createDataFrame(
-        [(g, c, s) for g, per in cells.items() for c, (_, s) in per.items()],
-        "__g string, cell int, __blocks int",
+    units = spark.createDataFrame(
+        [(g, c, s, chunks.get(g, 1)) for g, per in cells.items() for c, (_, s) in per.items()],
+        "__g string, cell int, __blocks int, __chunks int",
     )
-    gal_blocks = assigned.join(F.broadcast(blocks), ["__g", "cell"]).withColumn(
-        "sub", F.pmod(F.xxhash64("path"), F.col("__blocks")).cast("int")
+    # Every gallery row goes to its cell's sub-block once per query chunk of its group.
+    gal_units = (
+        assigned.join(F.broadcast(units), ["__g", "cell"])
+        .withColumn("sub", F.pmod(F.xxhash64("path"), F.col("__blocks")).cast("int"))
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("__chunks") - 1)))
+        .select(
+            "__g",
+            "cell",
+            "sub",
+            "chunk",
+            F.col("path").alias("match_path"),
+            F.col("barcoded_product_id").alias("prediction"),
+            F.col("embedding").alias("g_embedding"),
+        )
     )
 
     probe_schema = T.StructType(
         [f for f in qry.schema.fields]
-        + [
-            T.StructField("cell", T.IntegerType()),
-            T.StructField("sub", T.IntegerType()),
-            T.StructField("dq", T.DoubleType()),
-            T.StructField("ub", T.DoubleType()),
-        ]
+        + [T.StructField("cell", T.IntegerType()), T.StructField("sub", T.IntegerType())]
     )
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -214,34 +262,30 @@ def nearest_neighbours(
                 start = np.repeat(np.cumsum(reps) - reps, reps)
                 sub = np.arange(len(qi)) - start
                 rows = pdf.iloc[idx].iloc[qi].reset_index(drop=True)
-                parts.append(
-                    rows.assign(cell=ci.astype(np.int32), sub=sub.astype(np.int32), dq=d[qi, ci], ub=ub[qi])
-                )
+                parts.append(rows.assign(cell=ci.astype(np.int32), sub=sub.astype(np.int32)))
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 
-    probes = qry.mapInPandas(probe, probe_schema)
-    g = gal_blocks.select(
-        "__g",
-        "cell",
-        "sub",
-        F.col("path").alias("match_path"),
-        F.col("barcoded_product_id").alias("prediction"),
-        F.col("embedding").alias("g_embedding"),
-        "dg",
+    chunk_of = F.pmod(F.xxhash64("path"), F.col("__chunks")).cast("int")
+    chunk_table = spark.createDataFrame([(g, n) for g, n in chunks.items()], "__g string, __chunks int")
+    probes = (
+        qry.mapInPandas(probe, probe_schema)
+        .join(F.broadcast(chunk_table), "__g")
+        .withColumn("chunk", chunk_of)
+        .select("__g", "cell", "sub", "chunk", "path", "label", "embedding")
     )
-    pairs = probes.join(g, ["__g", "cell", "sub"])
-    reach = F.col("ub") / F.lit(slack) * F.lit(1 + BOUND_RTOL) + F.lit(BOUND_ATOL)
-    pairs = pairs.where(F.abs(F.col("dq") - F.col("dg")) <= reach).withColumn(
-        "d2", squared_distance("embedding", "g_embedding")
+    unit_best = probes.groupBy("__g", "cell", "sub", "chunk").cogroup(
+        gal_units.groupBy("__g", "cell", "sub", "chunk")
+    ).applyInPandas(
+        lambda q, g: _block_best(q, g) if len(q) and len(g) else _EMPTY_BEST,
+        "__g string, path string, label bigint, prediction bigint, match_path string, d2 double",
     )
-    best = pairs.groupBy(*keys, "path").agg(
-        F.min_by(
-            F.struct("label", "prediction", "match_path", "d2"),
-            F.struct("d2", "match_path"),
-        ).alias("m")
+    ident = qry.select(*keys, "__g", "path").dropDuplicates(["__g", "path"])
+    best = (
+        unit_best.groupBy("__g", "path")
+        .agg(F.min_by(F.struct("label", "prediction", "match_path", "d2"), F.struct("d2", "match_path")).alias("m"))
     )
-    return best.select(
+    return best.join(ident, ["__g", "path"]).select(
         *keys,
         "path",
         F.col("m.label").alias("label"),
@@ -249,3 +293,15 @@ def nearest_neighbours(
         F.col("m.match_path").alias("match_path"),
         F.sqrt("m.d2").alias("distance"),
     )
+
+
+_EMPTY_BEST = pd.DataFrame(
+    {
+        "__g": pd.Series([], dtype=object),
+        "path": pd.Series([], dtype=object),
+        "label": pd.Series([], dtype="int64"),
+        "prediction": pd.Series([], dtype="int64"),
+        "match_path": pd.Series([], dtype=object),
+        "d2": pd.Series([], dtype="float64"),
+    }
+)
