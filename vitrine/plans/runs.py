@@ -19,9 +19,14 @@ from vitrine.sources.tables import RUN_KEY, read_table
 THRESHOLDS = (10, 50, 100)
 
 
+def predictions_from(probabilities: DataFrame, classes: DataFrame) -> DataFrame:
+    """Probability vectors decoded into class ids with each run's vocabulary."""
+    return ev.decode_predictions(probabilities, classes)
+
+
 def predictions(spark: SparkSession, root: str) -> DataFrame:
     """Saved probability vectors decoded into class ids with each run's vocabulary."""
-    return ev.decode_predictions(read_table(spark, root, "run_probabilities"), read_table(spark, root, "run_classes"))
+    return predictions_from(read_table(spark, root, "run_probabilities"), read_table(spark, root, "run_classes"))
 
 
 def _counts(spark: SparkSession, root: str) -> DataFrame:
