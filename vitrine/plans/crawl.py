@@ -152,3 +152,55 @@ def resolutions_per_site(spark: SparkSession, root: str) -> DataFrame:
     """The ten sites with the most distinct image shapes."""
     manifest = crawl.manifest_from_tables(_listings(spark, root), _files(spark, root), ["site_id"])
     return stats.resolutions_per_site(manifest)
+
+
+def dataset_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every crawl and catalog report of one dataset as one long table.
+
+    Rows are ``report, item, metric, value``: ``item`` names the group a figure
+    belongs to (a site, a year, a histogram bin) and is null for dataset-wide
+    figures. The status, complete-listing and manifest tables are each planned
+    once and shared by the reports built on them.
+    """
+    from pyspark.sql import functions as F
+
+    listings = _listings(spark, root)
+    readable = _readable(spark, root)
+    catalog = cat.clean_catalog(
+        listings,
+        ["site_id", "site_type_id", "site_product_url", "last_sale", "site_image_url", *LABELS],
+    )
+    status = crawl.download_status(catalog, readable)
+    complete = crawl.complete_products(catalog, readable)
+    manifest = crawl.image_manifest(catalog, readable, ["site_id", "last_sale"])
+
+    def long(df: DataFrame, name: str, item, metrics) -> DataFrame:
+        item_col = (
+            F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in item])
+            if item
+            else F.lit(None).cast("string")
+        )
+        base = df.select(
+            F.lit(name).alias("report"), item_col.alias("item"), *[F.col(m).cast("double").alias(m) for m in metrics]
+        )
+        return base.unpivot(["report", "item"], list(metrics), "metric", "value")
+
+    validation = cat.catalog_validation(listings).groupBy("reason").agg(F.count("*").alias("listings"))
+    parts = [
+        long(validation, "catalog_validation", ["reason"], ["listings"]),
+        long(status.agg(F.count("*").alias("listings"), F.count_if("status").alias("downloaded")), "status", None,
+             ["listings", "downloaded"]),
+        long(stats.links_by_site(status), "links_by_site", ["site_id", "status"], ["listings", "site_listings"]),
+        long(stats.links_by_site_type(status), "links_by_site_type", ["site_type_id", "status"], ["listings"]),
+        long(stats.broken_link_totals(status), "broken_link_totals", None, ["pharmacy_broken", "supermarket_broken"]),
+        long(stats.images_per_product(manifest), "images_per_product", ["images"], ["products", "log_products"]),
+        long(stats.listings_per_barcode(complete), "listings_per_barcode", ["listings"], ["barcodes", "log_barcodes"]),
+        long(stats.barcode_extremes(complete), "barcode_extremes", ["end", "rank", "barcoded_product_id"], ["listings"]),
+        long(stats.unmatched_products(complete), "unmatched_products", None, ["unmatched"]),
+        long(stats.resolutions_per_year(manifest), "resolutions_per_year", ["year"], ["shapes"]),
+        long(stats.resolutions_per_site(manifest), "resolutions_per_site", ["rank", "site_id"], ["shapes"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
