@@ -271,10 +271,14 @@ def _resize_weights(src: int, dst: int) -> np.ndarray:
 
 
 def resize_bicubic(rgb: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Bicubic resize of an (h, w, 3) array to (height, width, 3), ignoring aspect ratio."""
+    """Bicubic resize of an (h, w, 3) array to (height, width, 3), ignoring aspect ratio.
+
+    The resampling is separable: one matrix product over the rows (BLAS), then
+    a small contraction over the columns.
+    """
     wy = _resize_weights(rgb.shape[0], height)
     wx = _resize_weights(rgb.shape[1], width)
-    img = rgb.astype(np.float64)
-    out = np.einsum("yh,hwc->ywc", wy, img)
-    out = np.einsum("xw,ywc->yxc", wx, out)
+    h, w, c = rgb.shape
+    rows = (wy @ rgb.reshape(h, w * c).astype(np.float64)).reshape(height, w, c)
+    out = np.einsum("xw,ywc->yxc", wx, rows, optimize=True)
     return np.clip(np.rint(out), 0, 255)
