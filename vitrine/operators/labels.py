@@ -72,16 +72,15 @@ def multitask_labels(vectors: DataFrame, split: str, heads: Sequence[str] = HEAD
 def label_vocabulary(vectors: DataFrame) -> DataFrame:
     """Per head: distinct train labels numbered 0..C-1 in text order, and C.
 
-    The window runs over the distinct class table, one partition per head.
+    The numbering is an exact rank over range buckets of the class table, so a
+    head with millions of classes (barcodes) is still ranked by many tasks.
     """
     classes = vectors.where(F.col("split") == "train").select("head", F.col("label").alias("class_id")).distinct()
-    by_head = Window.partitionBy("head")
-    ordered = by_head.orderBy(F.col("class_id").cast("string"))
-    return classes.select(
-        "head",
-        (F.row_number().over(ordered) - 1).cast("int").alias("class_index"),
-        "class_id",
-        F.count("*").over(by_head).cast("int").alias("classes"),
+    keyed = classes.withColumn("__text", F.col("class_id").cast("string"))
+    ranked = rank_by_order(keyed, ["head"], ["__text"], "__rank")
+    sizes = classes.groupBy("head").agg(F.count("*").cast("int").alias("classes"))
+    return ranked.join(F.broadcast(sizes), "head").select(
+        "head", F.col("__rank").cast("int").alias("class_index"), "class_id", "classes"
     )
 
 

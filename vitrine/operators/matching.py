@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.labels import HEADS, distinct_vectors, usable_vector
+from vitrine.sources.storage import materialize
 
 # Relative and absolute slack on every pruning bound, so that rounding in the
 # pivot distances never prunes a row whose distance equals the bound.
@@ -205,7 +206,9 @@ def nearest_neighbours(
                 dg[idx] = d[np.arange(len(idx)), c]
             yield pdf.assign(cell=cell, dg=dg)
 
-    assigned = gal.mapInPandas(assign, assigned_schema).persist()
+    # Written once to the shared folder: both the cell statistics and the search
+    # read it, and a lost executor costs a re-read rather than a recomputation.
+    assigned = materialize(gal.mapInPandas(assign, assigned_schema), spark, "gallery-cells")
     stats = assigned.groupBy("__g", "cell").agg(F.max("dg").alias("radius"), F.count("*").alias("n")).collect()
     cells: dict[str, dict[int, tuple[float, int]]] = {}
     for r in stats:

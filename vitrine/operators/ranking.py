@@ -43,8 +43,38 @@ def rank_by_digest(
     )
 
 
-def _bound_literal(values: tuple) -> Column:
-    return F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(values)])
+def rank_in_range(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    upper_col: str,
+    tiebreak_cols: Sequence[str] = (),
+    rank_col: str = "rank",
+    buckets: int = 256,
+) -> DataFrame:
+    """Add a 0-based ``rank_col`` within ``group_cols`` by ascending ``value_col``, then tiebreaks.
+
+    ``value_col`` must lie in ``[0, upper_col)``; equal-width slices of that range
+    are order-preserving buckets, so the plan needs no sample and stays lazy.
+    """
+    groups = list(group_cols)
+    slice_ = F.floor(F.col(value_col) * F.lit(buckets) / F.col(upper_col)).cast("int")
+    bucketed = df.withColumn("__bucket", F.least(F.greatest(slice_, F.lit(0)), F.lit(buckets - 1)))
+    keys = [*groups, "__bucket"]
+    counts = bucketed.groupBy(*keys).agg(F.count("*").alias("__n"))
+    window = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
+    before = window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    order = [F.col(value_col), *[F.col(c) for c in tiebreak_cols]]
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    ranked = bucketed.withColumn("__local", local).join(F.broadcast(offsets) if not groups else offsets, keys, "inner")
+    return ranked.withColumn(rank_col, (F.col("__offset") + F.col("__local")).cast("long")).drop(
+        "__bucket", "__local", "__offset"
+    )
+
+
+def _bound_literal(values: tuple, types: Sequence) -> Column:
+    return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(values, types))])
 
 
 def rank_by_order(
@@ -74,7 +104,8 @@ def rank_by_order(
         bounds = sorted(set(sample[step::step]))
     key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)])
     if bounds:
-        edges = F.array(*[_bound_literal(b) for b in bounds])
+        types = [df.schema[c].dataType for c in keys]
+        edges = F.array(*[_bound_literal(b, types) for b in bounds])
         bucket = F.size(F.filter(edges, lambda b: b <= key))
     else:
         bucket = F.lit(0)

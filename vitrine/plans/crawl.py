@@ -164,8 +164,12 @@ def dataset_report(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
+    from vitrine.sources.storage import materialize
+
     listings = _listings(spark, root)
-    readable = _readable(spark, root)
+    # Status, complete listings and manifest all read the readable files: write
+    # their metadata once instead of inspecting every stored image three times.
+    readable = materialize(_readable(spark, root), spark, "readable-files")
     catalog = cat.clean_catalog(
         listings,
         ["site_id", "site_type_id", "site_product_url", "last_sale", "site_image_url", *LABELS],
