@@ -75,3 +75,46 @@ def test_validation_job_keeps_the_latest_fetch_of_a_path(spark):
     assert got == {"1/img0.png": (False, "not_image"), "1/img1.png": (True, None), "2/img0.png": (True, None)}
     shapes = {r["path"]: (r["height"], r["width"], r["channels"], r["format"]) for r in store.image_shapes(files).collect()}
     assert shapes == {"1/img1.png": (3, 3, 3, "png"), "2/img0.png": (7, 9, 3, "jpeg")}
+
+
+def test_duplicate_images_match_brute_force(spark, sf001):
+    import hashlib
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    from vitrine.plans import crawl
+
+    rows = pq.read_table(f"{sf001}/image_files.parquet").to_pylist()
+    latest = {}
+    for r in rows:
+        if r["path"] not in latest or r["fetched_at"] > latest[r["path"]]["fetched_at"]:
+            latest[r["path"]] = r
+    groups = defaultdict(list)
+    for r in latest.values():
+        if inspect_bytes(r["content"])[1]:
+            groups[hashlib.sha256(r["content"]).hexdigest()].append(r)
+    want = {
+        d: (len(v), len({r["product_id"] for r in v}), min(r["path"] for r in v))
+        for d, v in groups.items()
+        if len(v) > 1
+    }
+    got = {r["digest"]: (r["files"], r["products"], r["first_path"]) for r in crawl.duplicate_images(spark, sf001).collect()}
+    assert got == want
+
+
+def test_duplicate_images_on_hand_made_store(spark):
+    from vitrine.operators import store as st
+
+    when = dt.datetime(2019, 5, 1)
+    same, other = png(3, 3, 2), png(4, 4, 0)
+    rows = [
+        ("1/img0.png", 1, 0, 5, "u", when, 200, None, same),
+        ("2/img0.png", 2, 0, 6, "u", when, 200, None, same),
+        ("2/img1.png", 2, 1, 6, "u", when, 200, None, same),
+        ("3/img0.png", 3, 0, 5, "u", when, 200, None, other),
+        ("4/img0.png", 4, 0, 5, "u", when, 200, None, b"<html>"),
+        ("5/img0.png", 5, 0, 5, "u", when, 200, None, b"<html>"),
+    ]
+    (r,) = st.duplicate_images(spark.createDataFrame(rows, IMAGE_FILES)).collect()
+    assert (r["files"], r["products"], r["first_path"], r["sites"]) == (3, 2, "1/img0.png", 2)

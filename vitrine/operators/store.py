@@ -80,3 +80,26 @@ def image_store_upsert(responses: DataFrame, store: DataFrame | None = None) ->
         incoming = incoming.unionByName(store.select(*STORE_COLUMNS))
     current = latest_per_path(incoming, STORE_COLUMNS)
     return current.select(*STORE_COLUMNS, has_content("content").alias("has_content"))
+
+
+def duplicate_images(image_files: DataFrame) -> DataFrame:
+    """Groups of current readable files with identical bytes, one row per shared digest.
+
+    The SHA-256 of each current readable file is computed in the scan stage;
+    groups are counted with partial aggregates, so a placeholder image shared by
+    a third of all listings is still combined map-side. Columns: ``digest``,
+    ``files``, ``products``, ``first_path`` (the smallest path) and ``sites``.
+    """
+    inspected = image_files.select(
+        "path", "product_id", "site_id", "fetched_at", F.sha2("content", 256).alias("digest"),
+        inspect_image("content").alias("info"),
+    )
+    current = latest_per_path(inspected, ["product_id", "site_id", "fetched_at", "digest", "info"])
+    readable = current.where(F.col("info.valid"))
+    groups = readable.groupBy("digest").agg(
+        F.count("*").alias("files"),
+        F.count_distinct("product_id").alias("products"),
+        F.min("path").alias("first_path"),
+        F.count_distinct("site_id").alias("sites"),
+    )
+    return groups.where(F.col("files") > 1)

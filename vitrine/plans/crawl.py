@@ -208,3 +208,8 @@ def dataset_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def duplicate_images(spark: SparkSession, root: str) -> DataFrame:
+    """Identical readable images stored under more than one path, grouped by content digest."""
+    return store.duplicate_images(_files(spark, root))
