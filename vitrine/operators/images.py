@@ -137,8 +137,8 @@ def random_crop(tensors: DataFrame, size: tuple[int, int], seed: int = 42, key:
     """Cut a ``size`` window from each tensor at a reproducible per-row random offset.
 
     The offset is uniform over every position where the window fits; a tensor
-    smaller than the window gives null. The window is gathered by index
-    arithmetic inside the JVM.
+    smaller than the window gives null. Each window row is one contiguous slice
+    of the row-major data, so the cut is ``height`` slices inside the JVM.
     """
     ch, cw = size
     t = F.col(col)
@@ -146,18 +146,16 @@ def random_crop(tensors: DataFrame, size: tuple[int, int], seed: int = 42, key:
     staged = tensors.withColumns({"__oy": oy, "__ox": ox})
     c = t["channels"]
 
-    def pick(k: Column) -> Column:
-        pixel = F.floor(k / c)
-        row = F.floor(pixel / cw) + F.col("__oy")
-        column = pixel % cw + F.col("__ox")
-        return F.element_at(t["data"], ((row * t["width"] + column) * c + k % c + 1).cast("int"))
+    def window_row(i: Column) -> Column:
+        start = ((F.col("__oy") + i) * t["width"] + F.col("__ox")) * c + 1
+        return F.slice(t["data"], start.cast("int"), (c * cw).cast("int"))
 
     fits = (t["height"] >= ch) & (t["width"] >= cw)
     cropped = F.struct(
         F.lit(ch).alias("height"),
         F.lit(cw).alias("width"),
         c.alias("channels"),
-        F.transform(F.sequence(F.lit(0), c * (ch * cw) - 1), pick).alias("data"),
+        F.flatten(F.transform(F.sequence(F.lit(0), F.lit(ch - 1)), window_row)).alias("data"),
     )
     return staged.withColumn(col, F.when(fits, cropped)).drop("__oy", "__ox")
 
