@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, root)`` and returns a lazy DataFrame; nothing is
 collected. Writers for the tables these jobs produce are in
-:mod:`vitrine.plans.crawl_outputs`.
+:mod:`vitrine.plans.outputs`.
 """
 
 from __future__ import annotations
