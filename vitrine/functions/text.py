@@ -57,3 +57,18 @@ def sale_year(col: str | Column = "last_sale") -> Column:
     """Text of the last sale date before its first ``-``; the whole text if it has none."""
     c = F.col(col) if isinstance(col, str) else col
     return F.substring_index(c, "-", 1)
+
+
+def expand_resolution(col: str | Column) -> Column:
+    """Parse a shape stored as text, ``(height, width[, channels])``, into a struct of ints.
+
+    The parts are the numbers in order; a missing part is 1, so ``(120, 80)``
+    is a one-channel image.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    parts = F.regexp_extract_all(c, F.lit(r"(\d+)"), 1)
+
+    def part(i: int) -> Column:
+        return F.coalesce(F.get(parts, i).try_cast("int"), F.lit(1))
+
+    return F.when(c.isNotNull(), F.struct(part(0).alias("height"), part(1).alias("width"), part(2).alias("channels")))

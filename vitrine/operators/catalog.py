@@ -33,6 +33,11 @@ CATALOG_COLUMNS = (
 LABEL_COLUMNS = ("brand_id", "category_id", "product_line_id", "barcoded_product_id")
 
 
+def drop_unnamed(df: DataFrame) -> DataFrame:
+    """Drop columns named ``Unnamed...``: index columns of exports written with an index."""
+    return df.drop(*[c for c in df.columns if c.startswith("Unnamed")])
+
+
 def latest_listings(listings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``product_id``: the listing with the latest ``exported_at``.
 
