@@ -57,3 +57,35 @@ def test_later_batches_replace_and_withdraw_rows(spark, sf001, scratch):
     assert len(os.listdir(f"{out}/table/rows")) == 4
     got = read_current(spark, f"{out}/table", ["product_id"], streams.PENDING_SCHEMA)
     assert _same(got, crawl.pending_image_urls(spark, sf001))
+
+
+def test_incremental_ingest_fetches_only_what_is_missing(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from vitrine.plans.streams import table_stream
+
+    def made_up_fetcher(url: str) -> tuple:
+        # Made up for the test: a fixed body per URL, and a failure for some URLs.
+        import zlib
+
+        h = zlib.crc32(url.encode())
+        if h % 7 == 0:
+            return None, None, "made-up failure"
+        return 200, url.encode(), None
+
+    store = f"{scratch}/store"
+    first = ingest.incremental_ingest(
+        spark, table_stream(spark, sf001, "listings"), store, f"{scratch}/ck1", made_up_fetcher, 0.0, availableNow=True
+    )
+    first.awaitTermination()
+    stored = spark.read.parquet(store)
+    urls = crawl.explode_image_urls(spark, sf001)
+    assert stored.count() == urls.count()
+    failed = stored.where(F.col("content").isNull()).count()
+    assert failed > 0
+    # A new run (fresh checkpoint, same store) asks again only for the failed images.
+    second = ingest.incremental_ingest(
+        spark, table_stream(spark, sf001, "listings"), store, f"{scratch}/ck2", made_up_fetcher, 0.0, availableNow=True
+    )
+    second.awaitTermination()
+    assert spark.read.parquet(store).count() == urls.count() + failed
