@@ -29,7 +29,7 @@ TRAINING_ROWS = 20_000
 STEMS = (4, 5, 6, 8)
 """Word stems are the first so many bytes of a word."""
 
-LEAST_TEXTS, MOST_TERMS = 4, 6_000
+LEAST_TEXTS, MOST_TERMS = 8, 6_000
 """Toxic documents that must hold a term, and the number of terms in a model."""
 
 PATTERNS = 2
@@ -91,25 +91,23 @@ def _present(texts: pa.Array, terms: np.ndarray) -> pa.Array:
 
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
-    """The chance that each row is toxic, from votes alone: a row per text, a column per voter.
+    """The chance that each text is toxic, from votes and the share of toxic texts: a row per text, a column per voter.
 
-    Expectation and maximisation alternate over a hidden label. After each
-    estimate, voters correlated beyond what the label explains divide their
-    weight among them.
+    Expectation and maximisation alternate over a hidden label. A voter that
+    does not fire abstains: its word may belong to another language. Voters
+    correlated beyond what the label explains divide their weight among them.
     """
     fired = votes.astype(np.float64)
     posterior = np.where(fired.any(axis=1), 0.9, prior / 4)
     weight = np.ones(votes.shape[1])
     for at in range(rounds):
-        share = posterior.mean()
         given_toxic = (posterior @ fired + 0.1) / (posterior.sum() + 1)
         given_clean = ((1 - posterior) @ fired + 0.01) / ((1 - posterior).sum() + 1)
         if at % 8 == 0:
             left = fired - np.outer(posterior, given_toxic) - np.outer(1 - posterior, given_clean)
             scale = np.sqrt((left**2).mean(axis=0)) + 1e-9
             weight = 1 / np.maximum(1, (np.abs(left.T @ left / len(left) / np.outer(scale, scale)) > 0.5).sum(axis=0))
-        odds = np.log(share / (1 - share))
-        odds = odds + fired @ (weight * np.log(given_toxic / given_clean)) + (1 - fired) @ (weight * np.log((1 - given_toxic) / (1 - given_clean)))
+        odds = np.log(prior / (1 - prior)) + fired @ (weight * np.log(given_toxic / given_clean))
         posterior = np.clip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), 1e-4, 1 - 1e-4)
     return posterior
 
@@ -140,7 +138,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col
     sample = materialize(docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "_toxic"), spark, "labelled")
     counts = sample.mapInArrow(_count_terms, _COUNTS).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     share = F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
-    best = counts.where(F.col("toxic") >= LEAST_TEXTS).withColumn("share", share).where("share > 0.6")
+    best = counts.where(F.col("toxic") >= LEAST_TEXTS).withColumn("share", share).where("share > 0.8")
     best = np.array([(r["term"], r["toxic"], r["clean"]) for r in best.orderBy(F.desc(F.col("share") * F.sqrt("toxic")), "term").limit(MOST_TERMS).collect()], np.int64).reshape(-1, 3)
     best = best[np.argsort(best[:, 0].view(np.uint64))]
     terms = best[:, 0].copy().view(np.uint64)
@@ -156,11 +154,11 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col
     size, truth = len(voters), found["_toxic"].to_numpy(bool)
     for pattern in range(len(terms), len(terms) + PATTERNS):
         hits = truth[rows[columns == pattern]]
-        if len(hits) >= LEAST_TEXTS and hits.mean() > 0.6:
+        if len(hits) >= LEAST_TEXTS and hits.mean() > 0.8:
             place[pattern], size = size, size + 1
     votes = np.zeros((len(found), size), bool)
     votes[rows[place[columns] >= 0], place[columns][place[columns] >= 0]] = True
-    target = label_model(votes, float(truth.mean()))
+    target = label_model(votes, float(np.clip(truth.mean(), 0.001, 0.5)))
     weights, bias = fit_linear(rows, columns, len(terms) + PATTERNS, target)
     return {"terms": terms, "weights": weights, "bias": bias}
 
