@@ -43,9 +43,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed, with their number and whether they decode to the text."""
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode_text("text", tokens).alias("token_ids"))
-    same = byte_bpe.decode_ids("token_ids", tokens) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return ids.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), same.alias("round_trip"))
+    digest = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
+    coded = byte_bpe.encode_and_decode(docs.select("doc_id", "lang", "source", digest.alias("digest"), "text"), tokens)
+    same = F.sha2("decoded", 256) == F.col("digest")
+    return coded.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [

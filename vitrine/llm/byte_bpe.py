@@ -10,19 +10,21 @@ travel as packed little-endian unsigned 32-bit integers, the form training files
 from __future__ import annotations
 
 import base64
-from functools import cache, partial
-from itertools import chain
+from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from vitrine.llm.pieces import distinct_pieces
 from vitrine.llm.text_arrays import arrow_column, text_blocks
 
-MOST_PIECES = 2_000_000
-"""Pieces whose ids a task remembers; beyond it, it starts anew."""
+MOST_PIECES, PIECES_AT_ONCE = 600_000, 2_000
+"""Pieces whose ids a task remembers, beyond which it starts anew, and that it encodes in one call."""
 
 
 def byte_characters() -> list[str]:
@@ -79,11 +81,13 @@ class _Encoder:
         place = np.searchsorted(self.hashes, pieces.hashes)
         new = np.append(self.hashes, np.uint64(0))[place] != pieces.hashes
         new |= place == len(self.hashes)
-        found = self.tokenizer.encode_batch_fast([pieces.spell(i) for i in np.flatnonzero(new)], add_special_tokens=False)
-        found = [encoding.ids for encoding in found]
+        found = []
+        for some in batched(np.flatnonzero(new), PIECES_AT_ONCE):
+            encodings = self.tokenizer.encode_batch_fast([pieces.spell(i) for i in some], add_special_tokens=False)
+            found += [np.array(encoding.ids, np.uint32) for encoding in encodings]
         sizes = np.fromiter(map(len, found), np.int32, len(found))
         begin = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
+        self.ids = np.concatenate([self.ids, *found])
         self.hashes = np.insert(self.hashes, place[new], pieces.hashes[new])
         self.begin, self.sizes = np.insert(self.begin, place[new], begin), np.insert(self.sizes, place[new], sizes)
 
@@ -96,7 +100,7 @@ class _Encoder:
         return [next(packed) if text else b"" for text in texts]
 
 
-@cache
+@lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> _Encoder:
     """The task's encoder, built at its first batch."""
     return _Encoder(tokenizer)
@@ -109,7 +113,16 @@ def _encode(texts: pa.Array, tokenizer: str) -> pa.Array:
 
 def _decode(ids: pa.Array, tokens: list[bytes]) -> pa.Array:
     spell = tokens.__getitem__
-    return pa.array([b"".join(map(spell, np.frombuffer(packed or b"", "<u4").tolist())) for packed in ids.to_pylist()], pa.binary())
+    return pa.array([b"".join(map(spell, np.frombuffer(packed.as_py() or b"", "<u4").tolist())) for packed in ids], pa.binary())
+
+
+def _round_trip(batches: Iterator[pa.RecordBatch], tokenizer: str, tokens: list[bytes], names: list[str]) -> Iterator[pa.RecordBatch]:
+    encode = _encoder(tokenizer)
+    for batch in batches:
+        for first, texts in text_blocks(batch.column(batch.num_columns - 1)):
+            ids = pa.array(encode(texts), pa.binary())
+            others = [column.slice(first, len(texts)) for column in batch.columns[:-1]]
+            yield pa.RecordBatch.from_arrays([*others, ids, _decode(ids, tokens)], names)
 
 
 def _starts(texts: pa.Array, ids: pa.Array, tokens: list[bytes]) -> pa.Array:
@@ -138,6 +151,18 @@ def decode_ids(ids: Column | str, tokens: list[bytes]) -> Column:
     return arrow_column(partial(_decode, tokens=tokens), "binary", ids)
 
 
+def encode_and_decode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """The other columns of ``docs``, the packed ids of its texts, and the bytes that the ids spell.
+
+    Does the work of ``encode_text`` and ``decode_ids`` in one pass that hands on
+    a few texts at a time. Columns of the input with the two new names are left out.
+    """
+    others = [name for name in docs.columns if name not in (text_col, ids, decoded)]
+    schema = StructType([*(docs.schema[name] for name in others), StructField(ids, BinaryType()), StructField(decoded, BinaryType())])
+    work = partial(_round_trip, tokenizer=build_tokenizer(tokens).to_str(), tokens=tokens, names=schema.names)
+    return docs.select(*others, text_col).mapInArrow(work, schema)
+
+
 def token_starts(text: Column | str, ids: Column | str, tokens: list[bytes]) -> Column:
     """For every token, the position of the character that holds its first byte."""
     return arrow_column(partial(_starts, tokens=tokens), "array<int>", text, ids)

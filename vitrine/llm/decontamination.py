@@ -11,7 +11,7 @@ occurs: the sum of lesser weights over the sum of greater ones.
 from __future__ import annotations
 
 from collections import Counter
-from functools import cache, partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -142,7 +142,7 @@ class Matcher:
         ]
 
 
-@cache
+@lru_cache(maxsize=1)
 def _matcher(items: tuple[tuple[int, str], ...]) -> Matcher:
     """The task's matcher, built at its first batch."""
     return Matcher(items)

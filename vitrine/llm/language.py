@@ -9,7 +9,7 @@ language wins.
 
 from __future__ import annotations
 
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +116,7 @@ class CrossParser:
         return costs
 
 
-@cache
+@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     """The task's parser, built at its first batch."""
     return CrossParser(samples)

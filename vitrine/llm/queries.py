@@ -36,12 +36,11 @@ def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to, as digests."""
     tokens = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode_text("text", tokens).alias("ids"))
-    both = ids.withColumn("decoded", byte_bpe.decode_ids("ids", tokens))
+    both = byte_bpe.encode_and_decode(_table(spark, folder, "documents").select("doc_id", "text"), tokens)
     return both.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -30,6 +30,7 @@ def arrow_column(function: Callable[..., pa.Array], returns: str, *columns: Colu
     """A column computed from others by a function over Arrow arrays."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # of the batch before
         return function(*arrays)
 
     return F.arrow_udf(apply, returns)(*columns)

@@ -15,7 +15,7 @@ earlier ones, as far back as a token can reach.
 from __future__ import annotations
 
 import json
-from functools import cache, partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -163,7 +163,7 @@ class TokenCounter:
         return np.add.reduceat(counts[pieces.order], pieces.first)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _counter(definition: str) -> TokenCounter:
     """The task's counter, built at its first batch."""
     return TokenCounter(definition)
