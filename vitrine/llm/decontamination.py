@@ -40,13 +40,18 @@ def window_size(words: int) -> int:
     return size
 
 
-def sim_hashes(hashes: np.ndarray, size: int, step: int) -> np.ndarray:
-    """SimHash of the windows of ``size`` words that start at every ``step``-th word."""
-    kind = np.int8 if size < 128 else np.int32
+def vote_sums(hashes: np.ndarray, largest: int) -> np.ndarray:
+    """Running sums of the words' votes on each bit, for windows of up to ``largest`` words."""
+    kind = np.int8 if largest < 128 else np.int32  # differences of less than 128 survive overflow
     votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
-    sums = np.zeros((len(hashes) + 1, 64), kind)  # differences of less than 128 survive overflow
+    sums = np.zeros((len(hashes) + 1, 64), kind)
     np.cumsum(votes, axis=0, dtype=kind, out=sums[1:])
-    return np.packbits(sums[size::step] - sums[: len(hashes) + 1 - size : step] > 0, axis=1).view(np.uint64).reshape(-1)
+    return sums
+
+
+def sim_hashes(sums: np.ndarray, size: int, step: int) -> np.ndarray:
+    """SimHash of the windows of ``size`` words that start at every ``step``-th word."""
+    return np.packbits(sums[size::step] - sums[: len(sums) - size : step] > 0, axis=1).view(np.uint64).reshape(-1)
 
 
 def _near_blocks(radius: int) -> np.ndarray:
@@ -94,7 +99,7 @@ class Matcher:
         for item, size in enumerate(self.sizes.tolist()):
             by_size.setdefault(window_size(size), []).append(item)
         self.indexes = {
-            size: ItemIndex(np.concatenate([sim_hashes(words[item][:size], size, 1) for item in members]), np.array(members))
+            size: ItemIndex(np.concatenate([sim_hashes(vote_sums(words[item][:size], size), size, 1) for item in members]), np.array(members))
             for size, members in by_size.items()
         }
 
@@ -121,11 +126,12 @@ class Matcher:
     def __call__(self, texts: list[bytes]) -> list[list[dict]]:
         hashes, bounds, *_ = word_hashes(texts)
         best: list[dict[int, tuple[float, int, int]]] = [{} for _ in texts]
+        sums = vote_sums(hashes, max(self.indexes))
         for size, index in self.indexes.items():
             if len(hashes) < size:
                 continue
             step = max(1, size // 16)
-            window, items = index.near(sim_hashes(hashes, size, step))
+            window, items = index.near(sim_hashes(sums, size, step))
             starts = window * step
             owners = np.searchsorted(bounds, starts, side="right") - 1
             tried: dict[tuple[int, int], int] = {}
