@@ -95,6 +95,7 @@ class Matcher:
         self.width = [min(5, int(size)) for size in self.sizes]
         words = [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
         self.shingles = [windows(own, width) for own, width in zip(words, self.width)]
+        self.held = [frozenset(own.tolist()) for own in self.shingles]
         by_size: dict[int, list[int]] = {}
         for item, size in enumerate(self.sizes.tolist()):
             by_size.setdefault(window_size(size), []).append(item)
@@ -103,15 +104,19 @@ class Matcher:
             for size, members in by_size.items()
         }
 
-    def best_place(self, item: int, hashes: np.ndarray, near: int) -> tuple[float, int, int]:
-        """The greatest similarity of an item to the words around a place, with its span."""
-        size, width, own = int(self.sizes[item]), self.width[item], self.shingles[item]
-        slack = max(2, size // 8)
+    def best_place(self, item: int, shingles: np.ndarray, near: int) -> tuple[float, int, int]:
+        """The greatest similarity of an item to the words around a place, with its span.
+
+        ``shingles`` are all of the text's, of the item's width.
+        """
+        width, own = self.width[item], self.shingles[item]
+        slack = max(2, int(self.sizes[item]) // 8)
         begin = max(0, near - slack)
-        here = windows(hashes[begin : near + size + slack], width)
-        hits = np.concatenate([[0], np.cumsum(np.isin(here, own))])
-        if hits[-1] < SIMILARITY * len(own):
+        here = shingles[begin : near + len(own) + slack]
+        held = [*map(self.held[item].__contains__, here.tolist())]
+        if sum(held) < SIMILARITY * len(own):
             return 0.0, 0, 0
+        hits = np.concatenate([[0], np.cumsum(held)])
         weights, best = Counter(own.tolist()), (0.0, 0, 0)
         first, last = np.flatnonzero(np.diff(hits))[[0, -1]]
         for start in {int(first), *range(max(0, len(here) - len(own) + 1))}:
@@ -127,10 +132,11 @@ class Matcher:
         hashes, bounds, *_ = word_hashes(texts)
         best: list[dict[int, tuple[float, int, int]]] = [{} for _ in texts]
         sums = vote_sums(hashes, max(self.indexes))
+        shingles = {width: windows(hashes, width) for width in {*self.width}}
         for size, index in self.indexes.items():
             if len(hashes) < size:
                 continue
-            step = max(1, size // 16)
+            step = max(1, size // 10)
             window, items = index.near(sim_hashes(sums, size, step))
             starts = window * step
             owners = np.searchsorted(bounds, starts, side="right") - 1
@@ -139,7 +145,8 @@ class Matcher:
                 if start < tried.get((owner, item), -1):
                     continue
                 tried[owner, item] = start + max(2, int(self.sizes[item]) // 8)
-                found = self.best_place(item, hashes[bounds[owner] : bounds[owner + 1]], start - int(bounds[owner]))
+                width, (begin, end) = self.width[item], bounds[owner : owner + 2].tolist()
+                found = self.best_place(item, shingles[width][begin : max(begin, end - width + 1)], start - begin)
                 if found[0] >= SIMILARITY and found > best[owner].get(item, (0.0, 0, 0)):
                     best[owner][item] = found
         return [

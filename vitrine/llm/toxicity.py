@@ -98,7 +98,8 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray
     correlated beyond what the label explains divide their weight among them.
     """
     fired = votes.astype(np.float64)
-    posterior = np.where(fired.any(axis=1), 0.9, prior / 4)
+    silent = ~votes.any(axis=1)
+    posterior = np.where(silent, prior / 4, 0.9)
     weight = np.ones(votes.shape[1])
     for at in range(rounds):
         given_toxic = (posterior @ fired + 0.1) / (posterior.sum() + 1)
@@ -109,6 +110,8 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray
             weight = 1 / np.maximum(1, (np.abs(left.T @ left / len(left) / np.outer(scale, scale)) > 0.5).sum(axis=0))
         odds = np.log(prior / (1 - prior)) + fired @ (weight * np.log(given_toxic / given_clean))
         posterior = np.clip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), 1e-4, 1 - 1e-4)
+        if silent.any():  # the toxic texts that no voter found are among these
+            posterior[silent] = np.clip((prior * len(votes) - posterior[~silent].sum()) / silent.sum(), min(0.05, prior), prior)
     return posterior
 
 
