@@ -83,9 +83,25 @@ def test_incremental_ingest_fetches_only_what_is_missing(spark, sf001, scratch):
     assert stored.count() == urls.count()
     failed = stored.where(F.col("content").isNull()).count()
     assert failed > 0
-    # A new run (fresh checkpoint, same store) asks again only for the failed images.
+    # A new run from the same checkpoint sees no new listings and asks again only for the failed images.
     second = ingest.incremental_ingest(
-        spark, table_stream(spark, sf001, "listings"), store, f"{scratch}/ck2", made_up_fetcher, 0.0, availableNow=True
+        spark, table_stream(spark, sf001, "listings"), store, f"{scratch}/ck1", made_up_fetcher, 0.0, availableNow=True
     )
     second.awaitTermination()
     assert spark.read.parquet(store).count() == urls.count() + failed
+
+
+def test_sites_are_fetched_in_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from vitrine.operators.fetch import fetch_images
+
+    def made_up_fetcher(url: str) -> tuple:
+        # Made up for the test: the answer names the task that asked.
+        from pyspark import TaskContext
+
+        return 200, str(TaskContext.get().partitionId()).encode(), None
+
+    urls = spark.range(60).selectExpr("id as product_id", "0 as image_no", "concat('http://made-up/', id) as url", "id % 12 as site_id", "cast(id as string) as path")
+    rows = fetch_images(urls, made_up_fetcher, 0.0).select("site_id", F.col("content").cast("string").alias("task")).distinct().collect()
+    assert len(rows) == 12 and len({r.task for r in rows}) > 2

@@ -41,6 +41,10 @@ RESPONSES = T.StructType(
 DEFAULT_TIMEOUT = 30.0
 
 
+RESPONSE_BYTES = 16 << 20
+"""Bytes of responses that a fetching task holds before it hands them on."""
+
+
 def http_fetcher(timeout: float = DEFAULT_TIMEOUT) -> Fetcher:
     """A fetcher over HTTP(S): ``url -> (status, body, error)``.
 
@@ -63,20 +67,28 @@ def http_fetcher(timeout: float = DEFAULT_TIMEOUT) -> Fetcher:
     return fetch
 
 
+def _frame(responses: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(responses, columns=[f.name for f in RESPONSES.fields])
+    return frame.astype({"site_id": "Int64", "http_status": "Int32"})
+
+
 def fetch_images(urls: DataFrame, fetcher: Fetcher, delay: float = 1.0, partitions: int | None = None) -> DataFrame:
     """Fetch every URL of ``urls`` (``product_id, image_no, url, site_id, path``).
 
     Returns one response row per URL in the image store's layout, stamped with
-    the time it was received.
+    the time it was received. Each site is fetched by one task, one request at a
+    time; responses leave the task once they hold ``RESPONSE_BYTES``.
     """
-    by_site = urls.repartition(partitions, "site_id") if partitions else urls.repartition("site_id")
+    # A stated count keeps Spark from merging the sites of a short list into one task.
+    partitions = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_site = urls.repartition(partitions, "site_id")
     turn = F.row_number().over(Window.partitionBy("site_id").orderBy("path"))
     ordered = by_site.withColumn("__turn", turn).sortWithinPartitions("__turn", "site_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ready: dict = {}
         for pdf in batches:
-            out = []
+            out, size = [], 0
             for row in pdf.itertuples(index=False):
                 site = None if pd.isna(row.site_id) else int(row.site_id)
                 wait = ready.get(site, 0.0) - time.monotonic()
@@ -97,9 +109,10 @@ def fetch_images(urls: DataFrame, fetcher: Fetcher, delay: float = 1.0, partitio
                         "content": body,
                     }
                 )
-            frame = pd.DataFrame(out, columns=[f.name for f in RESPONSES.fields])
-            frame["site_id"] = frame["site_id"].astype("Int64")
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            yield frame
+                size += len(body or b"")
+                if size >= RESPONSE_BYTES:
+                    yield _frame(out)
+                    out, size = [], 0
+            yield _frame(out)
 
     return ordered.select("product_id", "image_no", "url", "site_id", "path").mapInPandas(run, RESPONSES)

@@ -7,11 +7,8 @@ with vocab as (
 rows as (
     select distinct on (vector_id) * from image_vectors
 ),
-usable as (
-    select * from rows where embedding is not null and len(embedding) = 32 and list_bool_and(list_transform(embedding, lambda x: x is not null and isfinite(x)))
-),
 heads as (
-    select * from usable where head in ('brand', 'category', 'product_line')
+    select * from rows where head in ('brand', 'category', 'product_line')
 ),
 per_path as (
     select path, max(split) as split from heads group by path

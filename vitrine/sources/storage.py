@@ -44,3 +44,9 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table or folder is there, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
