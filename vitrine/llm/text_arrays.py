@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 """Texts are worked on in blocks of about this many bytes, which bounds memory."""
 
 _SPACE = np.zeros(256, bool)
@@ -65,7 +65,7 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, list[b
 
 def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, ``count`` of each or more."""
-    return _powers(max(21, count.bit_length()))
+    return _powers(max(19, count.bit_length()))
 
 
 @cache
