@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from images_for_tests import PNG_SIGNATURE, chunk, jpeg_header, png
 
-from vitrine.functions.image_bytes import decode_png_rgb, inspect_bytes
+from vitrine.functions.image_bytes import inspect_bytes
 from vitrine.operators import store
 from vitrine.sources.tables import IMAGE_FILES
 
@@ -53,13 +53,6 @@ def test_bad_checksum_is_reported_before_truncation():
     assert inspect_bytes(cut)[2] in ("bad_checksum", "truncated")
 
 
-def test_png_decoder_reads_back_pixels():
-    pixels = bytes(range(2 * 3 * 3))
-    rgb = decode_png_rgb(png(3, 2, 2, pixels))
-    assert rgb.shape == (2, 3, 3)
-    assert rgb.reshape(-1).tolist() == list(pixels)
-
-
 def test_validation_job_keeps_the_latest_fetch_of_a_path(spark):
     early, late = dt.datetime(2019, 3, 1), dt.datetime(2019, 4, 1)
     rows = [

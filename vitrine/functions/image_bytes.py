@@ -1,4 +1,4 @@
-"""Reading stored image bytes: integrity, header shape, decoding and resizing.
+"""Reading stored image bytes: integrity, header shape and resizing.
 
 Image bytes are parsed where they are scanned, in Arrow-batched pandas UDFs, so
 the shuffles downstream carry only the small metadata and never the bytes.
@@ -147,105 +147,7 @@ def inspect_image(content: pd.Series) -> pd.DataFrame:
     return out
 
 
-# --- decoding -----------------------------------------------------------------
-
-
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
-    """Undo PNG scanline filters; returns a (height, stride) uint8 array."""
-    rows = raw[: height * (stride + 1)].reshape(height, stride + 1)
-    kinds = rows[:, 0]
-    lines = rows[:, 1:].astype(np.uint8)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for y in range(height):
-        line = lines[y]
-        kind = kinds[y]
-        if kind == 0:
-            cur = line.copy()
-        elif kind == 1:
-            cur = line.copy()
-            for k in range(bpp):
-                cur[k::bpp] = np.cumsum(cur[k::bpp], dtype=np.uint8)
-        elif kind == 2:
-            cur = line + prev
-        elif kind in (3, 4):
-            cur = line.astype(np.int32)
-            up = prev.astype(np.int32)
-            for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                if kind == 3:
-                    pred = (left + up[x]) // 2
-                else:
-                    upleft = up[x - bpp] if x >= bpp else 0
-                    p = left + up[x] - upleft
-                    pa, pb, pc = abs(p - left), abs(p - up[x]), abs(p - upleft)
-                    pred = left if pa <= pb and pa <= pc else (up[x] if pb <= pc else upleft)
-                cur[x] = (cur[x] + pred) & 0xFF
-            cur = cur.astype(np.uint8)
-        else:
-            raise ValueError("unknown PNG filter")
-        out[y] = cur
-        prev = cur
-    return out
-
-
-def decode_png_rgb(data: bytes) -> np.ndarray:
-    """Decode a non-interlaced PNG into an (h, w, 3) uint8 RGB array.
-
-    Grey is replicated, palettes are expanded, alpha is dropped and 16-bit
-    samples keep their high byte, as a plain RGB conversion does.
-    """
-    pos, header, palette, idat = 8, None, None, []
-    while pos + 8 <= len(data):
-        length, kind = struct.unpack(">I4s", data[pos : pos + 8])
-        body = data[pos + 8 : pos + 8 + length]
-        if kind == b"IHDR":
-            header = struct.unpack(">IIBBBBB", body)
-        elif kind == b"PLTE":
-            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
-        elif kind == b"IDAT":
-            idat.append(body)
-        elif kind == b"IEND":
-            break
-        pos += 12 + length
-    width, height, depth, colour, _c, _f, interlace = header
-    if interlace:
-        raise ValueError("interlaced PNG")
-    samples = PNG_CHANNELS[colour]
-    bits = depth * samples
-    stride = (width * bits + 7) // 8
-    raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
-    lines = _unfilter(raw, height, stride, max(1, bits // 8))
-    if depth == 16:
-        px = lines.reshape(height, width, samples, 2)[..., 0]
-    elif depth == 8:
-        px = lines.reshape(height, width, samples)
-    else:
-        unpacked = np.unpackbits(lines, axis=1).reshape(height, -1, depth)
-        weights = (1 << np.arange(depth - 1, -1, -1)).astype(np.uint16)
-        values = (unpacked * weights).sum(axis=2)[:, :width].astype(np.uint16)
-        if colour == 0:
-            values = values * 255 // ((1 << depth) - 1)
-        px = values.astype(np.uint8).reshape(height, width, 1)
-    if colour == 3:
-        return palette[px[..., 0].astype(np.intp)]
-    if samples in (1, 2):
-        return np.repeat(px[..., :1], 3, axis=2)
-    return np.ascontiguousarray(px[..., :3])
-
-
-def default_decoder(data: bytes) -> np.ndarray | None:
-    """Decode image bytes to RGB; PNG natively, other formats through Pillow if installed."""
-    if data[:8] == PNG_SIGNATURE:
-        return decode_png_rgb(data)
-    try:
-        import io
-
-        from PIL import Image
-    except ImportError:
-        return None
-    with Image.open(io.BytesIO(data)) as im:
-        return np.asarray(im.convert("RGB"))
+# --- resizing -----------------------------------------------------------------
 
 
 def _cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
