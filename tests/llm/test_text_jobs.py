@@ -136,6 +136,16 @@ def test_repeated_passages_stay_once(spark):
     assert rows[1].source == "s1"
 
 
+def test_passages_go_whose_lines_stand_alone_before(spark):
+    lines = [prose(40 + i, 12) for i in range(5)]
+    passage = "\n".join(lines)
+    start, longer = "\n".join(lines[:2]), "\n".join([prose(50, 25), prose(51, 3)])
+    texts = [*lines, passage, passage, longer.split("\n")[0], longer, longer, start]
+    rows = line_dedup.remove_repeated_passages(spark, table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.lines_removed for r in rows] == [0] * 6 + [5, 0, 1, 2, 2]
+    assert [r.text for r in rows[5:]] == [passage, "", texts[7], prose(51, 3), "", ""]
+
+
 def test_archives_give_every_page_back(spark):
     big = "".join(prose(i, 3000) for i in range(4))  # several segments and chunks
     pages = ["<p>é</p>", "<p>é</p>", None, "", big, big, "WARC/1.1\r\n\r\n\r\n0\r\n\r\n"]

@@ -1,12 +1,12 @@
-"""Remove passages that an earlier document already holds, by winnowing over lines.
+"""Remove passages that an earlier document already holds, by the least runs of lines.
 
 Lines are cut further at sentence ends, so that a passage pasted into a longer
-line is found too. Every run of lines with at least ``GRAM_WORDS`` words has a
-hash; of the runs inside each window of ``LEAST_WORDS`` words, the one with the
-least hash is a fingerprint. Two texts that share a passage of ``LEAST_WORDS``
-words in whole lines thus share a fingerprint. Each is joined with its first
-position in the corpus, the match is extended both ways, and the later of the two
-runs goes. The first occurrence of every line stays.
+line is found too. From every line on, and up to every line, the least run of
+whole lines with ``LEAST_WORDS`` words has a hash. The least runs inside a longer
+shared passage cover all its lines, and each stands wherever the passage does. So
+a line lies in a passage that stands earlier exactly if one of its least runs
+does, and the first position of every run is all that has to be known. The first
+occurrence of every line stays.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from vitrine.llm.text_arrays import Words, arrow_column, run_hashes, run_sums, text_blocks, word_hashes
 from vitrine.sources.storage import materialize
 
-GRAM_WORDS, LEAST_WORDS = 10, 20
+LEAST_WORDS = 20
 
-_MARKS = "array<struct<at: int, hash: long>>"
 _SENTENCE_END = np.zeros(256, bool)
 _SENTENCE_END[[*b".!?"]] = True
 
@@ -35,79 +34,40 @@ def line_starts(words: Words) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(ended) + 1]) if len(words.starts) else np.zeros(0, int)
 
 
-def fingerprints(lines: np.ndarray, sums: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lines at which a fingerprint starts, and its hash.
+def least_runs(edges: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first line of every least run, and the line after its last.
 
-    ``lines`` are first words, ``sums`` the running sums over word hashes, and
-    ``stop`` the end of each line's text.
+    ``edges`` are the first words of all lines and the end of the last, and
+    ``bounds`` those of the texts, which no run crosses.
     """
-    edges = np.append(lines, len(sums) - 1)
-    until = lambda words: np.searchsorted(edges, np.minimum(lines + words, len(sums) - 1))
-    gram_end, window_end = edges[until(GRAM_WORDS)], np.minimum(edges[until(LEAST_WORDS)], stop)
-    whole = gram_end <= stop
-    hashes = np.where(whole, run_hashes(sums, lines, np.minimum(gram_end, stop)), np.uint64(2**64 - 1))
-    best = np.arange(len(lines))
-    for ahead in range(1, LEAST_WORDS):
-        other = np.minimum(np.arange(len(lines)) + ahead, len(lines) - 1)
-        inside = (gram_end[other] <= window_end) & (other > best)
-        if not inside.any():
-            break
-        best = np.where(inside & (hashes[other] < hashes[best]), other, best)
-    full = (lines + LEAST_WORDS <= stop) & whole[best]
-    chosen = np.unique(best[full])
-    return chosen, hashes[chosen]
-
-
-def _winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    line = np.arange(len(edges) - 1)
+    text = np.searchsorted(bounds, edges[:-1], side="right")
+    onward = edges[:-1] + LEAST_WORDS <= bounds[text]
+    back = edges[1:] - LEAST_WORDS >= bounds[text - 1]
+    starts = np.concatenate([line[onward], np.searchsorted(edges, edges[1:][back] - LEAST_WORDS, side="right") - 1])
+    ends = np.concatenate([np.searchsorted(edges, edges[:-1][onward] + LEAST_WORDS), line[back] + 1])
+    return np.divmod(np.unique(starts * len(edges) + ends), len(edges))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in text_blocks(batch.column(1)):
             words = word_hashes(texts, lower=False)
-            lines, sums = line_starts(words), run_sums(words.hashes)
-            stop = words.bounds[np.searchsorted(words.bounds, lines, side="right")]
-            chosen, hashes = fingerprints(lines, sums, stop)
+            lines = line_starts(words)
+            if not len(lines):
+                continue
             edges = np.append(lines, len(words.hashes))
-            every = run_hashes(sums, lines, edges[1:])
-            cuts = np.searchsorted(lines, words.bounds)
-            marks = np.searchsorted(chosen, cuts)
-            sizes = np.diff(edges).astype("<u4")
-            at = chosen - np.repeat(cuts[:-1], np.diff(marks))
-            spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+            starts, ends = least_runs(edges, words.bounds)
+            hashes = run_hashes(run_sums(run_hashes(run_sums(words.hashes), lines, edges[1:])), starts, ends)
+            text = np.searchsorted(words.bounds, lines[starts], side="right") - 1
+            before = np.searchsorted(lines, words.bounds)[text]
             columns = [
-                batch.column(0).slice(first, len(texts)),
-                pa.array([every[a:b].tobytes() for a, b in spans], pa.binary()),
-                pa.array([sizes[a:b].tobytes() for a, b in spans], pa.binary()),
-                pa.ListArray.from_arrays(
-                    pa.array(marks, pa.int32()),
-                    pa.StructArray.from_arrays([pa.array(at, pa.int32()), pa.array(hashes.view(np.int64))], ["at", "hash"]),
-                ),
+                batch.column(0).take(pa.array(first + text)),
+                pa.array(hashes.view(np.int64)),
+                pa.array(starts - before, pa.int32()),
+                pa.array(ends - starts, pa.int32()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "lines", "sizes", "marks"])
-
-
-def extend(own: np.ndarray, sizes: np.ndarray, other: np.ndarray, places: list[tuple[int, int]]) -> list[int]:
-    """Lines of a text that belong to runs shared with another text, extended both ways from known places."""
-    found: set[int] = set()
-    done: dict[int, int] = {}
-    for at, first in sorted(places):
-        if at < done.get(at - first, 0):
-            continue
-        start, end, shift = at, at, at - first
-        while start > 0 and start > shift and own[start - 1] == other[start - 1 - shift]:
-            start -= 1
-        while end < len(own) and end - shift < len(other) and own[end] == other[end - shift]:
-            end += 1
-        done[shift] = end
-        if sizes[start:end].sum() >= LEAST_WORDS:
-            found.update(range(start, end))
-    return sorted(found)
-
-
-def _extend(*columns: pa.Array) -> pa.Array:
-    found = []
-    for own, size, other, place in zip(*(column.to_pylist() for column in columns)):
-        pairs = [(p["at"], p["first"]) for p in place]
-        found.append(extend(np.frombuffer(own, "<u8"), np.frombuffer(size, "<u4"), np.frombuffer(other, "<u8"), pairs))
-    return pa.array(found, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "at", "n_lines"])
 
 
 def cut_lines(text: bytes, gone: list[int]) -> bytes:
@@ -134,16 +94,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str =
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(texts.dtypes)["id"]
-    known = materialize(texts.mapInArrow(_winnow, f"id {kind}, lines binary, sizes binary, marks {_MARKS}"), spark, "lines")
-    marks = known.select("id", F.explode("marks").alias("mark")).select("id", "mark.*")
-    firsts = marks.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    places = marks.join(firsts, "hash").where("id != first.id or at != first.at")
-    places = places.groupBy("id", F.col("first.id").alias("other")).agg(F.collect_list(F.struct("at", F.col("first.at").alias("first"))).alias("places"))
-    others = known.select(F.col("id").alias("other"), F.col("lines").alias("other_lines"))
-    runs = places.join(known.select("id", "lines", "sizes"), "id").join(others, "other")
-    gone = arrow_column(_extend, "array<int>", "lines", "sizes", "other_lines", "places")
-    gone = runs.select("id", gone.alias("gone")).where(F.size("gone") > 0)
-    gone = gone.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_gone"))
+    runs = materialize(texts.mapInArrow(_runs, f"id {kind}, hash long, at int, n_lines int"), spark, "runs")
+    firsts = runs.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = runs.join(firsts.select("hash", "first"), "hash").where("id != first.id or at != first.at")
+    gone = later.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(at, at + n_lines - 1)")))).alias("_gone"))
     joined = docs.drop("lines_removed").join(gone.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left")
     shorter = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(arrow_column(_cut, "string", text_col, "_gone"))
     return joined.withColumns({text_col: shorter, "lines_removed": F.coalesce(F.size("_gone"), F.lit(0))}).drop("_id", "_gone")
