@@ -47,6 +47,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_near_duplicates_inside_a_template(spark):
+    # 400 pages of one template resemble each other at 0.70; of the first 60, each two neighbours do at 0.78.
+    template = [f"t{i}" for i in range(304)]
+    own = lambda page: [f"p{page // 2}w{i}" for i in range(20)] if page < 60 else []
+    texts = [" ".join([*template, *own(page), *(f"q{page}w{i}" for i in range(64 - len(own(page))))]) for page in range(400)]
+    found = near_duplicates.near_duplicates(spark, table(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {page: page - page % 2 if page < 60 else page for page in range(400)}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark, table(spark, ["x"]).limit(0)).count() == 0
 

@@ -15,10 +15,13 @@ How links are found:
    own and paired with the first of them, the hub, and with the four before;
    first inside each batch, then the hubs of all batches. A key that a third of
    all rows share thus sends one row per batch through the shuffle, and no
-   group is expanded into all its pairs. Texts that fail against their partners
-   in one table meet others in the next.
+   group is expanded into all its pairs.
 4. Pairs whose set sizes or shingle histograms rule out the similarity go; the
    others are confirmed on the full sets of both texts.
+5. Texts that share a key with more texts than they were paired with, such as
+   pages of one template, may have further partners. All texts that share any
+   key are therefore joined on their rarest shingles, which finds every link
+   between two components that is still missing (see ``_missing_pairs``).
 """
 
 from __future__ import annotations
@@ -92,6 +95,39 @@ def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(own[at]), pa.array(partner)], ["key", "id", "partner"])
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every shingle of a text: ``shingle``, ``id``, ``component``, ``size`` of the text's set."""
+    for batch in batches:
+        for first, texts in text_blocks(batch.column(2)):
+            sets = shingle_sets(word_hashes(texts))
+            sizes = np.array([len(found) for found in sets])
+            row = pa.array(first + np.repeat(np.arange(len(sets)), sizes))
+            columns = [pa.array(np.concatenate(sets).view(np.int64)), batch.column(0).take(row), batch.column(1).take(row), pa.array(np.repeat(sizes, sizes))]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "id", "component", "size"])
+
+
+def _missing_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """All pairs of texts from two components that can reach the similarity: ``a``, ``b``.
+
+    ``texts`` has ``id``, ``component`` and ``text``. Each set is put in one
+    order for all texts: first the shingles that only one component holds, then
+    the others, rare ones first. If the first shingle that two sets share has
+    ``rest`` shingles from it on in either set, they share at most so many. A
+    pair thus has to meet in a shingle near the start of both sets, where those
+    of a common template do not stand.
+    """
+    shingles = materialize(texts.mapInArrow(_shingles, "shingle long, id long, component long, size long"), spark, "shingles")
+    held = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "shingle"))
+    starts = shingles.join(held.where("low < high").select("shingle", "n"), "shingle").withColumn("rest", rest)
+    starts = starts.where(f"100 * rest >= {PERCENT} * size").select("shingle", "id", "component", "size", "rest")
+    starts = materialize(starts, spark, "starts")
+    smaller = starts.where(f"{100 + PERCENT} * rest >= {2 * PERCENT} * size").alias("s")
+    both = smaller.join(starts.alias("t"), "shingle").where("s.component != t.component and s.size <= t.size")
+    both = both.where(f"{100 + PERCENT} * least(s.rest, t.rest) >= {PERCENT} * (s.size + t.size)")
+    return both.select(F.least("s.id", "t.id").alias("a"), F.greatest("s.id", "t.id").alias("b")).distinct()
+
+
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop pairs that cannot reach the similarity.
 
@@ -125,6 +161,18 @@ def _side(batch: pa.RecordBatch, column: int, rows: int = 256) -> Iterator[list[
         yield [text or b"" for text in batch.column(column).slice(first, rows).cast(pa.binary()).to_pylist()]
 
 
+def _links(spark: SparkSession, pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that are similar enough."""
+    side = lambda c: classes.select(F.col("id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("bins").alias(f"bins_{c}"))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b")
+    pairs = pairs.where(f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
+    pairs = pairs.select("a", "b", "size_a", "size_b", "bins_a", "bins_b").mapInArrow(_possible, "a long, b long")
+    pairs = materialize(pairs, spark, "pairs")
+
+    of = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's component of near copies: ``<id_col>``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -148,16 +196,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     hubs = rows.where("id = partner").select("id", F.array(*partners).alias("partners"))
     between = hubs.select("id", F.explode("partners").alias("partner")).where("id != partner")
     pairs = within.union(between).select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
-
-    side = lambda c: classes.select(F.col("id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("bins").alias(f"bins_{c}"))
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b")
-    pairs = pairs.where(f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
-    pairs = pairs.select("a", "b", "size_a", "size_b", "bins_a", "bins_b").mapInArrow(_possible, "a long, b long")
-    pairs = materialize(pairs, spark, "pairs")
-
-    of = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
-    links = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long")
-    reached = connected_components(spark, links)
+    pairs = materialize(pairs, spark, "met")
+    reached = connected_components(spark, _links(spark, pairs, classes, texts))
+
+    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    met = met.join(reached, met["id"] == reached["node"], "left").select("id", F.coalesce("component", "id").alias("component"))
+    met = texts.join(materialize(met, spark, "members"), "id").select("id", "component", "text")
+    missing = _links(spark, _missing_pairs(spark, met), classes, texts)
+    reached = connected_components(spark, reached.union(missing))
     components = classes.join(reached, classes["id"] == reached["node"], "left").select(
         "digest", F.coalesce("component", "id").alias("component")
     )
