@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_bpe, decontamination, language, line_dedup, line_quality, near_duplicates, secret_scan, token_counts, toxicity, warc
+from vitrine.llm import byte_bpe, decontamination, language, line_dedup, line_quality, near_duplicates, neighbour_graph, secret_scan, token_counts, toxicity, warc
 from vitrine.sources.storage import new_folder
 
 TOKEN_LIMIT = 512
@@ -121,3 +121,9 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity.toxicity_score("text", toxicity_model(spark, docs, folder))
     scored = docs.select("doc_id", F.expr("crc32(encode(cast(doc_id as string), 'UTF-8')) % 5 = 0").alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    found = neighbour_graph.nearest_vectors(spark, _table(spark, folder, "embeddings"), "id % 100 = 0")
+    return found.withColumnRenamed("id", "vec_id")
