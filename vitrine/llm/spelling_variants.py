@@ -4,8 +4,9 @@ Pivotal grams find the pairs. All bigrams are ordered from the rarest to the mos
 frequent. A word's *prefix* holds its three rarest bigrams; its two *pivots* are
 the rarest pair of them that doesn't overlap. One edit breaks one pivot at most,
 so of two near words one has a pivot in the other's prefix, moved by one place at
-most. Pairs that share a bigram so are verified by their edit distance inside the
-join, and only near ones leave it.
+most. The edit also leaves the first or the second half of the letters alone. Pairs
+that share a bigram and a half are verified by their edit distance inside the join,
+and only near ones leave it.
 
 Null texts have no words; an empty table gives an empty result.
 """
@@ -27,6 +28,8 @@ COMMONER = 5
 """A word's form is at least so many times as frequent."""
 PREFIX = 3
 PIVOTS = 2
+CLASSES = 1 << 16
+"""Bigrams are counted in so many classes at most, which bounds the table of their frequencies."""
 
 
 def text_words(text: str | Column, least: int = LEAST_LETTERS) -> Column:
@@ -71,9 +74,10 @@ def _indexed(words: DataFrame) -> DataFrame:
     """Each word with its length, prefix and the places of its pivots."""
     places = F.sequence(F.lit(1), F.length("word") - 1)
     grams = words.select("word", F.explode(places).alias("place")).withColumn("gram", F.substring("word", F.col("place"), F.lit(2)))
-    frequency = grams.groupBy("gram").agg(F.count("*").alias("frequency"))
+    grams = grams.withColumn("class", F.pmod(F.hash("gram"), F.lit(CLASSES)))
+    frequency = grams.groupBy("class").agg(F.count("*").alias("frequency"))
     ordered = F.array_sort(F.collect_list(F.struct("frequency", "gram", "place")))
-    found = grams.join(frequency, "gram").groupBy("word").agg(ordered.alias("grams"))
+    found = grams.join(F.broadcast(frequency), "class").groupBy("word").agg(ordered.alias("grams"))
     last = F.get("grams", F.least(F.size("grams"), F.lit(PREFIX)) - 1)
     # A bigram that occurs again later in the word belongs to the prefix with all its places.
     within = F.filter("grams", lambda g: F.struct(g["frequency"], g["gram"]) <= F.struct(last["frequency"], last["gram"]))
@@ -86,17 +90,20 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
     Words need at least five letters, so that two pivots don't overlap.
     """
     indexed = materialize(_indexed(words), spark, "bigrams")
-    key = lambda letters, place: (letters.alias("letters"), place.alias("place"))
-    held = indexed.select("word", "letters", F.explode("prefix").alias("held"))
-    held = held.select("word", "held.gram", *key(F.col("letters"), F.col("held.place")))
+    half = (F.col("letters") / 2).cast("int")
+    side = F.explode(F.array(F.left("word", half), F.concat(F.lit("-"), F.right("word", half))))
+    key = F.xxhash64("gram", "place", "letters", "side").alias("key")
+    held = indexed.select("word", "letters", F.explode("prefix").alias("held")).select("word", "letters", "held.gram", "held.place")
+    held = held.withColumn("side", side).select("word", key)
     chosen = indexed.select("word", "letters", F.explode(F.filter("prefix", lambda g: F.array_contains("pivots", g["place"]))).alias("pivot"))
     # Where a pivot can stand in a near word: (letters more, places later).
     moves = F.explode(F.array(*[F.struct(F.lit(a).alias("more"), F.lit(b).alias("later")) for a, b in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))]))
-    sought = chosen.select("word", "letters", "pivot", moves.alias("move"))
-    sought = sought.select(F.col("word").alias("other"), "pivot.gram", *key(F.col("letters") + F.col("move.more"), F.col("pivot.place") + F.col("move.later")))
+    sought = chosen.withColumn("move", moves).select(
+        "word", "pivot.gram", (F.col("letters") + F.col("move.more")).alias("letters"), (F.col("pivot.place") + F.col("move.later")).alias("place")
+    )
+    sought = sought.withColumn("side", side).select(F.col("word").alias("other"), key)
     a, b = sought.alias("a"), held.alias("b")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("gram", "letters", "place")]
-    pairs = a.join(b, [*same, F.levenshtein("a.other", "b.word", 1) == 1]).select("word", "other")
+    pairs = a.join(b, [F.col("a.key") == F.col("b.key"), F.levenshtein("a.other", "b.word", 1) == 1]).select("word", "other")
     return pairs.union(pairs.select("other", "word")).distinct()
 
 
