@@ -9,7 +9,7 @@ one group, and each keeps the nearest of the others that it did not know.
   other's lists. Near copies crowd around one node instead; the groups of such a
   node are dealt into smaller ones, none of which is left out.
 - Groups meet in *parts* of a few thousand groups. A vector travels once to each
-  part, as one signed byte a component, with the groups it belongs to there.
+  part, as two bytes a component, with the groups it belongs to there.
 - Only pairs that improve a node's list leave a part.
 
 A search starts at the query's own node. It opens the nearest nodes found so far,
@@ -63,12 +63,12 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
 
 
 def _codes(vector: Column, scale: float) -> Column:
-    """Components as signed bytes; those beyond ``scale`` count as ``scale``."""
+    """Components as whole numbers of two bytes; those beyond ``scale`` count as ``scale``."""
 
     def encode(column: pa.Array) -> pa.Array:
         size = len(column[0]) if len(column) else 0
         values = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), size)
-        codes = np.rint(np.clip(values / scale, -1, 1) * 127).astype(np.int8)
+        codes = np.rint(np.clip(values / scale, -1, 1) * 32767).astype(np.int16)
         return pa.array([row.tobytes() for row in codes], pa.binary())
 
     return arrow_column(encode, "binary", vector)
@@ -78,7 +78,7 @@ def _distance(a: Column, b: Column) -> Column:
     """Squared distance of two columns of codes."""
 
     def measure(left: pa.Array, right: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.int8).reshape(len(c), -1).astype(np.int32) for c in (left, right))
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.int16).reshape(len(c), -1).astype(np.int64) for c in (left, right))
         return pa.array(np.einsum("ij,ij->i", x - y, x - y).astype(np.int64))
 
     return arrow_column(measure, "long", a, b)
@@ -111,7 +111,6 @@ def _meet(nodes: np.ndarray, codes: np.ndarray, limits: np.ndarray, groups: np.n
     sizes = np.diff(np.concatenate([starts, [len(key)]]))
     by_size = np.argsort(-sizes, kind="stable")
     by_size = by_size[sizes[by_size] > 1]
-    kind = np.float32 if codes.shape[1] < 256 else np.float64  # holds the sums exactly
     lengths = np.einsum("ij,ij->i", codes, codes, dtype=np.int64)
     found: list[tuple[np.ndarray, ...]] = []
     at = 0
@@ -123,7 +122,7 @@ def _meet(nodes: np.ndarray, codes: np.ndarray, limits: np.ndarray, groups: np.n
         held = place < sizes[block][:, None]
         row = np.where(held, starts[block][:, None] + place, 0)
         who, fresh = members[row], new[row]
-        x = codes[who].astype(kind)
+        x = codes[who].astype(np.float64)  # holds the sums exactly
         far = lengths[who][:, :, None] + lengths[who][:, None, :] - 2 * np.matmul(x, x.transpose(0, 2, 1)).astype(np.int64)
         skip = ~(held[:, :, None] & held[:, None, :]) | ~(fresh[:, :, None] | fresh[:, None, :]) | np.eye(width, dtype=bool)
         far[skip | (far > limits[who][:, :, None])] = np.iinfo(np.int64).max
@@ -174,7 +173,7 @@ def _group_offers(nodes: DataFrame, memberships: DataFrame, count: int, offers:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _parts(batches):
             rows = rows.combine_chunks()
-            codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.int8).reshape(len(rows), -1)
+            codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.int16).reshape(len(rows), -1)
             lists = rows["groups"].combine_chunks()
             members = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
             found = _meet(rows["node"].to_numpy(), codes, rows["farthest"].to_numpy(), lists.flatten().to_numpy(), members, offers)
@@ -189,7 +188,7 @@ def _start_groups(nodes: DataFrame, count: int, size: int) -> DataFrame:
     planes = np.random.default_rng(5).normal(size=(size, max(0, groups.bit_length() - 1)))
 
     def sides(codes: pa.Array) -> pa.Array:
-        values = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1)
+        values = np.frombuffer(b"".join(codes.to_pylist()), np.int16).reshape(len(codes), -1)
         return pa.array(((values @ planes > 0) @ (1 << np.arange(planes.shape[1]))).astype(np.int64))
 
     place = nodes.select("node", arrow_column(sides, "long", F.col("code")).alias("place"))
@@ -212,7 +211,7 @@ def build_graph(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     ``nodes`` has ``node`` and ``code``; distances are squared, between codes.
     """
     first = nodes.agg(F.count("*").alias("count"), F.first(F.octet_length("code")).alias("size")).first()
-    count, size = first["count"], first["size"] or 0
+    count, size = first["count"], (first["size"] or 0) // 2
     by_distance = Window.partitionBy("node").orderBy("distance", "other")
     far = F.lit((1 << 62)).alias("farthest")
     offers = _group_offers(nodes.select("*", far), _start_groups(nodes, count, size), count, NEIGHBOURS)
