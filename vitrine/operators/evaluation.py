@@ -365,3 +365,24 @@ def learning_curves(history: DataFrame, by: Sequence[str] = RUN_KEY) -> DataFram
     logs = history.dropDuplicates()
     long = logs.unpivot([*by, "epoch"], list(HISTORY_METRICS), "metric", "value")
     return long.where(F.col("value").isNotNull())
+
+
+def accuracy_by_seen(predictions: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Accuracy per run and ``seen``: how far training already knew what a test image shows.
+
+    ``product``: a training image is of the same listing; ``barcode``: one shares a
+    barcode with it; ``new``: neither. A model that only remembers products does
+    well on the first kind alone.
+    """
+    product = F.substring_index("path", "/", 1).alias("product")
+    train = vectors.where(F.col("split") == "train")
+    products = train.select(product, F.lit(True).alias("same_product")).distinct()
+    barcodes = train.select("barcoded_product_id").distinct()
+    known = vectors.select("path", "barcoded_product_id").distinct().join(barcodes, "barcoded_product_id", "left_semi")
+    known = known.select("path", F.lit(True).alias("same_barcode")).distinct()
+    tagged = predictions.select(*RUN_KEY, "path", "correct", product).join(products, "product", "left").join(known, "path", "left")
+    seen = F.when(F.col("same_product"), "product").when(F.col("same_barcode"), "barcode").otherwise("new")
+    correct = F.count_if("correct")
+    return tagged.groupBy(*RUN_KEY, seen.alias("seen")).agg(
+        F.count("*").alias("images"), correct.alias("correct"), (correct / F.count("*")).alias("accuracy")
+    )

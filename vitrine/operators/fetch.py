@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-Fetcher = Callable[[str], tuple]
+Fetcher = Callable[..., tuple]
 
 RESPONSES = T.StructType(
     [
@@ -72,12 +72,16 @@ def _frame(responses: list[dict]) -> pd.DataFrame:
     return frame.astype({"site_id": "Int64", "http_status": "Int32"})
 
 
-def fetch_images(urls: DataFrame, fetcher: Fetcher, delay: float = 1.0, partitions: int | None = None) -> DataFrame:
+def fetch_images(
+    urls: DataFrame, fetcher: Fetcher, delay: float = 1.0, partitions: int | None = None, context: str | None = None
+) -> DataFrame:
     """Fetch every URL of ``urls`` (``product_id, image_no, url, site_id, path``).
 
     Returns one response row per URL in the image store's layout, stamped with
     the time it was received. Each site is fetched by one task, one request at a
-    time; responses leave the task once they hold ``RESPONSE_BYTES``.
+    time; responses leave the task once they hold ``RESPONSE_BYTES``. ``context``
+    names a further column whose value the fetcher gets after the URL, such as
+    request headers.
     """
     # A stated count keeps Spark from merging the sites of a short list into one task.
     partitions = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -94,7 +98,7 @@ def fetch_images(urls: DataFrame, fetcher: Fetcher, delay: float = 1.0, partitio
                 wait = ready.get(site, 0.0) - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
-                status, body, error = fetcher(row.url)
+                status, body, error = fetcher(row.url, row.context) if context else fetcher(row.url)
                 ready[site] = time.monotonic() + delay
                 out.append(
                     {
@@ -115,4 +119,5 @@ def fetch_images(urls: DataFrame, fetcher: Fetcher, delay: float = 1.0, partitio
                     out, size = [], 0
             yield _frame(out)
 
-    return ordered.select("product_id", "image_no", "url", "site_id", "path").mapInPandas(run, RESPONSES)
+    more = [F.col(context).alias("context")] if context else []
+    return ordered.select("product_id", "image_no", "url", "site_id", "path", *more).mapInPandas(run, RESPONSES)

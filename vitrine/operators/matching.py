@@ -1,46 +1,14 @@
-"""Product matching: fused vectors and nearest-neighbour search in bounded blocks.
-
-Exact 1-nearest-neighbour search uses pivots and the triangle inequality to skip
-gallery cells that cannot hold a closer row:
-
-1. A bounded sample of gallery vectors per group becomes the pivots; they are
-   broadcast (their size is capped by ``max_pivots``).
-2. Every gallery row joins the cell of its nearest pivot and keeps its
-   distance ``dg`` to it. A cell's radius is its largest ``dg``.
-3. Every query measures its distance ``dq`` to each pivot. The nearest pivot is
-   itself a gallery row, so ``ub = min dq`` bounds the answer. Only cells with
-   ``dq - radius <= ub`` can hold a closer row; the query is sent to those.
-4. Distances inside a cell are computed a block at a time with NumPy, and each
-   block returns one best row per query; no pair ever becomes a row.
-
-Cells larger than ``block_rows`` are salted into sub-blocks by a hash of the
-path, and the queries of a group are cut into chunks of about ``block_rows``, so
-a cell holding a third of the gallery, or probed by every query, still spreads
-over many tasks of bounded size. With ``slack > 1`` the same plan becomes an
-approximate search whose answer is at most ``slack`` times the exact distance:
-cells are pruned against ``ub / slack``, and the cell of the nearest pivot, which
-holds a row at distance ``ub``, is always searched in full.
-"""
+"""Product matching: fused vectors and the nearest training image of each test image."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vitrine.operators.labels import HEADS, distinct_vectors, usable_vector
-from vitrine.sources.storage import materialize
-
-# Relative and absolute slack on every pruning bound, so that rounding in the
-# pivot distances never prunes a row whose distance equals the bound.
-BOUND_RTOL = 1e-9
-BOUND_ATOL = 1e-9
-PIVOT_SEED = 7
+from vitrine.operators.nearest import MAX_PIVOTS, nearest_rows
 
 
 def fuse_embeddings(vectors: DataFrame, heads: Sequence[str] = HEADS) -> DataFrame:
@@ -75,94 +43,13 @@ def squared_distance(a: str | Column, b: str | Column) -> Column:
     return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _group_key(by: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in by]))
-
-
-def choose_pivots(gallery: DataFrame, by: Sequence[str], max_pivots: int, seed: int = PIVOT_SEED) -> dict:
-    """A reproducible sample of gallery vectors per group: ``{group: (k, dim) array}``.
-
-    Each group gets about ``2 * sqrt(n)`` pivots, at most ``max_pivots``; only
-    that bounded sample reaches the driver.
-    """
-    keyed = gallery.withColumn("__g", _group_key(by))
-    sizes = {r["__g"]: r["n"] for r in keyed.groupBy("__g").agg(F.count("*").alias("n")).collect()}
-    wanted = {g: max(1, min(max_pivots, int(math.ceil(2 * math.sqrt(n))))) for g, n in sizes.items()}
-    fractions = {g: min(1.0, 3.0 * wanted[g] / n) for g, n in sizes.items()}
-    sample = keyed.sampleBy("__g", fractions, seed).select(
-        "__g", "path", "embedding", F.xxhash64("path").alias("__h")
-    )
-    picked = sample.withColumn(
-        "__r", F.row_number().over(Window.partitionBy("__g").orderBy("__h", "path"))
-    ).where(F.col("__r") <= F.lit(max_pivots))
-    pivots: dict[str, list] = {}
-    for r in picked.collect():
-        if r["__r"] <= wanted[r["__g"]]:
-            pivots.setdefault(r["__g"], []).append(np.asarray(r["embedding"], dtype=np.float64))
-    missing = [g for g in sizes if g not in pivots]
-    if missing:
-        # A tiny group may be sampled empty: take its first rows by hash instead.
-        extra = (
-            keyed.where(F.col("__g").isin(missing))
-            .withColumn("__h", F.xxhash64("path"))
-            .orderBy("__h", "path")
-            .limit(len(missing) * max_pivots)
-            .collect()
-        )
-        for r in extra:
-            if len(pivots.setdefault(r["__g"], [])) < wanted[r["__g"]]:
-                pivots[r["__g"]].append(np.asarray(r["embedding"], dtype=np.float64))
-    return {g: np.stack(v) for g, v in pivots.items()}
-
-
-def _pivot_distances(x: np.ndarray, pivots: np.ndarray, chunk: int = 512) -> np.ndarray:
-    """Euclidean distances of each row of ``x`` to each pivot, from differences."""
-    out = np.empty((x.shape[0], pivots.shape[0]), dtype=np.float64)
-    for s in range(0, x.shape[0], chunk):
-        d = x[s : s + chunk, None, :] - pivots[None, :, :]
-        out[s : s + chunk] = np.sqrt(np.einsum("ijk,ijk->ij", d, d))
-    return out
-
-
-def _block_best(queries: pd.DataFrame, gallery: pd.DataFrame) -> pd.DataFrame:
-    """Nearest row of ``gallery`` for each row of ``queries``, ties to the smaller path.
-
-    Squared differences are summed dimension by dimension in double, the same
-    order of additions as a left fold over the vector, so equal inputs give equal
-    sums wherever they are computed.
-    """
-    gallery = gallery.sort_values("match_path", kind="stable")
-    q = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
-    g = np.stack(gallery["g_embedding"].to_numpy()).astype(np.float64)
-    best = np.empty(len(q), dtype=np.int64)
-    d2 = np.empty(len(q), dtype=np.float64)
-    for s in range(0, len(q), 256):
-        acc = np.zeros((min(256, len(q) - s), len(g)), dtype=np.float64)
-        for k in range(q.shape[1]):
-            diff = q[s : s + 256, k, None] - g[None, :, k]
-            acc += diff * diff
-        idx = acc.argmin(axis=1)
-        best[s : s + len(idx)] = idx
-        d2[s : s + len(idx)] = acc[np.arange(len(idx)), idx]
-    return pd.DataFrame(
-        {
-            "__g": queries["__g"].to_numpy(),
-            "path": queries["path"].to_numpy(),
-            "label": queries["label"].to_numpy(),
-            "prediction": gallery["prediction"].to_numpy()[best],
-            "match_path": gallery["match_path"].to_numpy()[best],
-            "d2": d2,
-        }
-    )
-
-
 def nearest_neighbours(
     queries: DataFrame,
     gallery: DataFrame,
     by: Sequence[str] = ("backbone",),
     slack: float = 1.0,
-    max_pivots: int = 1024,
-    block_rows: int = 2048,
+    max_pivots: int = MAX_PIVOTS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Nearest gallery row of every query, within groups ``by``.
 
@@ -170,141 +57,12 @@ def nearest_neighbours(
     ``by``, ``path``, ``barcoded_product_id``, ``embedding``. Returns ``by``,
     ``path``, ``label``, ``prediction`` (the match's barcode), ``match_path`` and
     ``distance``. Ties go to the smallest gallery path. ``slack = 1`` is exact.
-
-    Work units are (cell, gallery sub-block, query chunk): a gallery sub-block
-    holds at most ``block_rows`` rows and a query chunk about ``block_rows``
-    queries, so neither side of a unit grows with the data or with a hot cell.
-    Each unit computes its distances as one NumPy array operation and returns
-    only its best row per query; a final ``min_by`` picks the winner.
+    ``block_rows`` limits the gallery rows that one task holds.
     """
     keys = list(by)
-    spark = gallery.sparkSession
-    gal = gallery.select(*keys, "path", "barcoded_product_id", "embedding").withColumn("__g", _group_key(keys))
-    qry = queries.select(*keys, "path", "label", "embedding").withColumn("__g", _group_key(keys))
-
-    pivots = choose_pivots(gal, keys, max_pivots)
-    pivots_b = spark.sparkContext.broadcast(pivots)
-    query_rows = {r["__g"]: r["n"] for r in qry.groupBy("__g").agg(F.count("*").alias("n")).collect()}
-    chunks = {g: max(1, -(-n // block_rows)) for g, n in query_rows.items()}
-
-    assigned_schema = T.StructType(
-        gal.schema.fields + [T.StructField("cell", T.IntegerType()), T.StructField("dg", T.DoubleType())]
-    )
-
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = pivots_b.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            cell = np.zeros(len(pdf), dtype=np.int32)
-            dg = np.zeros(len(pdf), dtype=np.float64)
-            for g, idx in pdf.groupby("__g").indices.items():
-                x = np.stack(pdf["embedding"].iloc[idx].to_numpy()).astype(np.float64)
-                d = _pivot_distances(x, table[g])
-                c = d.argmin(axis=1)
-                cell[idx] = c
-                dg[idx] = d[np.arange(len(idx)), c]
-            yield pdf.assign(cell=cell, dg=dg)
-
-    # Written once to the shared folder: both the cell statistics and the search
-    # read it, and a lost executor costs a re-read rather than a recomputation.
-    assigned = materialize(gal.mapInPandas(assign, assigned_schema), spark, "gallery-cells")
-    stats = assigned.groupBy("__g", "cell").agg(F.max("dg").alias("radius"), F.count("*").alias("n")).collect()
-    cells: dict[str, dict[int, tuple[float, int]]] = {}
-    for r in stats:
-        cells.setdefault(r["__g"], {})[r["cell"]] = (r["radius"], max(1, -(-r["n"] // block_rows)))
-    cells_b = spark.sparkContext.broadcast(cells)
-    units = spark.createDataFrame(
-        [(g, c, s, chunks.get(g, 1)) for g, per in cells.items() for c, (_, s) in per.items()],
-        "__g string, cell int, __blocks int, __chunks int",
-    )
-    # Every gallery row goes to its cell's sub-block once per query chunk of its group.
-    gal_units = (
-        assigned.join(F.broadcast(units), ["__g", "cell"])
-        .withColumn("sub", F.pmod(F.xxhash64("path"), F.col("__blocks")).cast("int"))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("__chunks") - 1)))
-        .select(
-            "__g",
-            "cell",
-            "sub",
-            "chunk",
-            F.col("path").alias("match_path"),
-            F.col("barcoded_product_id").alias("prediction"),
-            F.col("embedding").alias("g_embedding"),
-        )
-    )
-
-    probe_schema = T.StructType(
-        [f for f in qry.schema.fields]
-        + [T.StructField("cell", T.IntegerType()), T.StructField("sub", T.IntegerType())]
-    )
-
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, per_cell = pivots_b.value, cells_b.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            parts = []
-            for g, idx in pdf.groupby("__g").indices.items():
-                if g not in table:
-                    continue
-                x = np.stack(pdf["embedding"].iloc[idx].to_numpy()).astype(np.float64)
-                d = _pivot_distances(x, table[g])
-                k = d.shape[1]
-                radius = np.full(k, -np.inf)
-                nblocks = np.zeros(k, dtype=np.int64)
-                for c, (r, s) in per_cell[g].items():
-                    radius[c], nblocks[c] = r, s
-                ub = d.min(axis=1)
-                bound = ub / slack * (1 + BOUND_RTOL) + BOUND_ATOL
-                cand = (d - radius[None, :] <= bound[:, None]) & (nblocks[None, :] > 0)
-                cand[np.arange(len(idx)), d.argmin(axis=1)] = True
-                qi, ci = np.nonzero(cand)
-                reps = nblocks[ci]
-                qi, ci = np.repeat(qi, reps), np.repeat(ci, reps)
-                start = np.repeat(np.cumsum(reps) - reps, reps)
-                sub = np.arange(len(qi)) - start
-                rows = pdf.iloc[idx].iloc[qi].reset_index(drop=True)
-                parts.append(rows.assign(cell=ci.astype(np.int32), sub=sub.astype(np.int32)))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    chunk_of = F.pmod(F.xxhash64("path"), F.col("__chunks")).cast("int")
-    chunk_table = spark.createDataFrame([(g, n) for g, n in chunks.items()], "__g string, __chunks int")
-    probes = (
-        qry.mapInPandas(probe, probe_schema)
-        .join(F.broadcast(chunk_table), "__g")
-        .withColumn("chunk", chunk_of)
-        .select("__g", "cell", "sub", "chunk", "path", "label", "embedding")
-    )
-    unit_best = probes.groupBy("__g", "cell", "sub", "chunk").cogroup(
-        gal_units.groupBy("__g", "cell", "sub", "chunk")
-    ).applyInPandas(
-        lambda q, g: _block_best(q, g) if len(q) and len(g) else _EMPTY_BEST,
-        "__g string, path string, label bigint, prediction bigint, match_path string, d2 double",
-    )
-    ident = qry.select(*keys, "__g", "path").dropDuplicates(["__g", "path"])
-    best = (
-        unit_best.groupBy("__g", "path")
-        .agg(F.min_by(F.struct("label", "prediction", "match_path", "d2"), F.struct("d2", "match_path")).alias("m"))
-    )
-    return best.join(ident, ["__g", "path"]).select(
-        *keys,
-        "path",
-        F.col("m.label").alias("label"),
-        F.col("m.prediction").alias("prediction"),
-        F.col("m.match_path").alias("match_path"),
-        F.sqrt("m.d2").alias("distance"),
-    )
-
-
-_EMPTY_BEST = pd.DataFrame(
-    {
-        "__g": pd.Series([], dtype=object),
-        "path": pd.Series([], dtype=object),
-        "label": pd.Series([], dtype="int64"),
-        "prediction": pd.Series([], dtype="int64"),
-        "match_path": pd.Series([], dtype=object),
-        "d2": pd.Series([], dtype="float64"),
-    }
-)
+    side = lambda rows: rows.select(*keys, F.col("path").alias("id"), F.lit(None).alias("owner"), F.col("embedding").alias("vector"))
+    found = nearest_rows(side(queries), side(gallery), keys, slack, max_pivots, block_rows)
+    found = found.select(*keys, F.col("id").alias("path"), F.col("match").alias("match_path"), "distance")
+    known = gallery.select(*keys, F.col("path").alias("match_path"), F.col("barcoded_product_id").alias("prediction"))
+    matched = queries.select(*keys, "path", "label").join(found, [*keys, "path"]).join(known, [*keys, "match_path"])
+    return matched.select(*keys, "path", "label", "prediction", "match_path", "distance")

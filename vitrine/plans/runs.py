@@ -46,6 +46,11 @@ def predict_labels(spark: SparkSession, root: str) -> DataFrame:
     return ev.predict_labels(predictions(spark, root))
 
 
+def split_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Test accuracy of each run, apart for products and barcodes seen in training and for new ones."""
+    return ev.accuracy_by_seen(predict_labels(spark, root), read_table(spark, root, "image_vectors"))
+
+
 def write_predictions(predictions_df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write decoded predictions as Parquet partitioned by the run key."""
     predictions_df.repartition(*RUN_KEY).write.mode(mode).partitionBy(*RUN_KEY).parquet(path)
