@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("listings", "image_files", "image_vectors", "run_probabilities", "run_classes", "train_history")
+TABLES = ("listings", "image_files", "image_vectors", "run_vectors", "run_probabilities", "run_classes", "train_history")
 
 
 def duckdb_views(sf_dir: str) -> duckdb.DuckDBPyConnection:

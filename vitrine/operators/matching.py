@@ -11,8 +11,8 @@ from vitrine.operators.labels import HEADS, distinct_vectors, usable_vector
 from vitrine.operators.nearest import MAX_PIVOTS, nearest_rows
 
 
-def fuse_embeddings(vectors: DataFrame, heads: Sequence[str] = HEADS) -> DataFrame:
-    """Per (backbone, path): the heads' vectors end to end, one usable vector each.
+def fuse_embeddings(vectors: DataFrame, heads: Sequence[str] = HEADS, by: Sequence[str] = ("backbone",)) -> DataFrame:
+    """Per (``by``, path): the heads' vectors end to end, one usable vector each.
 
     A path is kept when each head has exactly one distinct vector and it is
     usable; the values are concatenated in ``heads`` order, unscaled.
@@ -26,13 +26,13 @@ def fuse_embeddings(vectors: DataFrame, heads: Sequence[str] = HEADS) -> DataFra
             F.max(F.when(mine, F.col("embedding"))).alias(f"__{h}_hi"),
             F.count_if(mine & ~F.col("__ok")).alias(f"__{h}_bad"),
         ]
-    per_path = rows.groupBy("backbone", "path").agg(*aggs)
+    per_path = rows.groupBy(*by, "path").agg(*aggs)
     keep = F.lit(True)
     for h in heads:
         lo, hi = F.col(f"__{h}_lo"), F.col(f"__{h}_hi")
         keep = keep & lo.isNotNull() & (lo == hi) & (F.col(f"__{h}_bad") == 0)
     fused = F.concat(*[F.col(f"__{h}_lo") for h in heads])
-    return per_path.where(keep).select("backbone", "path", "split", "barcoded_product_id", fused.alias("embedding"))
+    return per_path.where(keep).select(*by, "path", "split", "barcoded_product_id", fused.alias("embedding"))
 
 
 def squared_distance(a: str | Column, b: str | Column) -> Column:

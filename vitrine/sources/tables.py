@@ -54,6 +54,10 @@ IMAGE_VECTORS = T.StructType(
     ]
 )
 
+RUN_VECTORS = T.StructType(
+    [*IMAGE_VECTORS.fields, T.StructField("batch_size", T.IntegerType()), T.StructField("min_el", T.IntegerType())]
+)
+
 RUN_KEY = ["algo", "task", "batch_size", "min_el"]
 
 _RUN_KEY_FIELDS = [
@@ -96,6 +100,7 @@ SCHEMAS = {
     "listings": LISTINGS,
     "image_files": IMAGE_FILES,
     "image_vectors": IMAGE_VECTORS,
+    "run_vectors": RUN_VECTORS,
     "run_probabilities": RUN_PROBABILITIES,
     "run_classes": RUN_CLASSES,
     "train_history": TRAIN_HISTORY,
