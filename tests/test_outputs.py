@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from vitrine.plans import crawl, outputs as jobs
-from vitrine.sources import outputs
+from vitrine.plans import crawl, outputs as jobs, preprocess, runs, train
+from vitrine.sources import image_store, outputs, runs as store
 from vitrine.sources.tables import read_table
 
 
@@ -49,3 +49,46 @@ def test_appending_the_same_responses_twice_adds_nothing(spark, sf001, scratch):
     second = outputs.append_responses(spark, files, f"{scratch}/store")
     assert first > 0 and second == 0
     assert spark.read.parquet(f"{scratch}/store").count() == first
+
+
+def test_jobs_return_what_they_wrote(spark, sf001, scratch):
+    for written, plain in (
+        (jobs.saved_clean_catalog, crawl.clean_catalog),
+        (jobs.saved_catalog_validation, crawl.catalog_validation),
+        (jobs.saved_image_manifest, crawl.image_manifest),
+        (jobs.saved_image_validation, crawl.image_validation),
+        (jobs.saved_classification_splits, preprocess.classification_splits),
+        (jobs.saved_matching_splits, preprocess.matching_splits),
+        (jobs.saved_predictions, runs.predict_labels),
+    ):
+        found, want = written(spark, sf001, out=scratch), plain(spark, sf001)
+        assert found.columns == want.columns, written
+        assert sorted(map(str, found.collect())) == sorted(map(str, want.collect())), written
+    quarantine = spark.read.parquet(f"{scratch}/image_quarantine")
+    assert quarantine.count() == crawl.image_validation(spark, sf001).where("not valid").count() > 0
+
+
+def test_image_store_keeps_the_last_fetch_and_takes_a_batch_once(spark, sf001, scratch):
+    files, folder = read_table(spark, sf001, "image_files"), f"{scratch}/store"
+    early = files.where("fetched_at < '2019-07-01'")
+    assert image_store.merge_responses(spark, files.where("fetched_at >= '2019-07-01'"), folder)
+    assert image_store.merge_responses(spark, early, folder)  # arrives late
+    assert not image_store.merge_responses(spark, early.union(early.limit(5)).repartition(5), folder)
+    assert not image_store.merge_responses(spark, files.limit(0), folder)
+    want = sorted(map(str, crawl.image_store_upsert(spark, sf001).collect()))
+    assert sorted(map(str, image_store.current_files(spark, folder).collect())) == want
+    assert image_store.compact_store(spark, folder, f"{scratch}/compact")
+    assert sorted(map(str, image_store.current_files(spark, f"{scratch}/compact").collect())) == want
+    assert spark.read.parquet(f"{scratch}/compact/responses").count() == len(want)
+
+
+def test_training_saves_its_run(spark, sf001, scratch):
+    found = train.fit_classifier(spark, sf001, epochs=2, out=scratch)
+    key = "algo = 'softmax' and task = 'brand'"
+    assert spark.read.parquet(f"{scratch}/predictions").where(key).count() == found.count()
+    # The evaluation jobs read the saved run like any other.
+    again = {r.path: r.prediction for r in runs.predict_labels(spark, scratch).where(key).collect()}
+    assert again == {r.path: r.prediction for r in found.collect()}
+    assert store.read_run_table(spark, scratch, "train_history").where(key).count() == 2
+    model = store.load_head(spark, store.run_folder(scratch, "softmax", "brand", train.BATCH_SIZE, 0))
+    assert model.vocabulary.count() == store.read_run_table(spark, scratch, "run_classes").where(key).count()

@@ -51,9 +51,13 @@ def split_leakage(spark: SparkSession, root: str) -> DataFrame:
     return ev.accuracy_by_seen(predict_labels(spark, root), read_table(spark, root, "image_vectors"))
 
 
-def write_predictions(predictions_df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write decoded predictions as Parquet partitioned by the run key."""
-    predictions_df.repartition(*RUN_KEY).write.mode(mode).partitionBy(*RUN_KEY).parquet(path)
+def write_predictions(predictions_df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
+    """Write decoded predictions as Parquet partitioned by the run key.
+
+    With ``dynamic`` only the runs present are replaced.
+    """
+    writer = predictions_df.repartition(*RUN_KEY).write.mode(mode).partitionBy(*RUN_KEY)
+    (writer.option("partitionOverwriteMode", "dynamic") if dynamic else writer).parquet(path)
 
 
 def gather_runs(
