@@ -54,3 +54,27 @@ def test_channel_normalisation(spark):
     df = spark.createDataFrame([("a", (1, 2, 3, data))], "path string, tensor struct<height:int,width:int,channels:int,data:array<float>>")
     out = images.normalize_channels(df, mean=(0.5, 0.25, 0.0), std=(0.5, 0.25, 1.0)).first()["tensor"]["data"]
     assert out == pytest.approx([0.0, 1.0, 0.5, 1.0, -1.0, 0.25], abs=1e-6)
+
+
+def test_tensor_table_follows_the_store(spark, scratch):
+    """Later files replace tensors, late ones don't, and only new files are decoded. Images are made up for the test."""
+    from vitrine.streaming.tensors import TENSORS, tensor_query
+    from vitrine.streaming.upsert import read_current
+
+    source, out = f"{scratch}/in", f"{scratch}/out"
+    colour = lambda r, g, b: png(4, 4, 2, bytes([r, g, b]) * 16)
+
+    def arrive(*items) -> dict:
+        rows = [(path, 1, 0, 1, "u", dt.datetime(2019, 5, day), 200, None, data) for path, day, data in items]
+        spark.createDataFrame(rows, IMAGE_FILES).coalesce(1).write.mode("append").parquet(source)
+        files = spark.readStream.schema(IMAGE_FILES).parquet(source)
+        tensor_query(files, f"{out}/table", f"{out}/checkpoint", availableNow=True).awaitTermination()
+        found = read_current(spark, f"{out}/table", ["path"], TENSORS).collect()
+        return {r.path: (r.fetched_at.day, None if r.red is None else [round(255 * c) for c in (r.red, r.green, r.blue)], r.reason) for r in found}
+
+    first = arrive(("1/img0.png", 5, colour(200, 10, 30)), ("1/img1.png", 5, b""), ("1/img2.png", 5, colour(1, 2, 3)))
+    assert first == {"1/img0.png": (5, [200, 10, 30], None), "1/img1.png": (5, None, "empty"), "1/img2.png": (5, [1, 2, 3], None)}
+    second = arrive(("1/img0.png", 3, colour(9, 9, 9)), ("1/img1.png", 6, colour(7, 8, 9)), ("1/img2.png", 6, b"<html>"))
+    assert second == {"1/img0.png": (5, [200, 10, 30], None), "1/img1.png": (6, [7, 8, 9], None), "1/img2.png": (6, None, "not_image")}
+    decoded = spark.read.parquet(f"{out}/table/rows").where("tensor is not null")
+    assert decoded.count() == 3
