@@ -10,6 +10,7 @@ total length and takes the chunked framing off.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -50,7 +51,7 @@ def _pieces(data: str, size: int) -> str:
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
-    """Write every page to WARC files under ``path``, which must not exist yet.
+    """Write every page to gzip-compressed WARC files under ``path``, which must not exist yet.
 
     The page with the smallest id of those with equal content is stored as a
     response. A null page is an empty one; a null address is written as such.
@@ -92,7 +93,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     )
     # A text file of these values with this separator is a WARC file; the cast keeps every byte.
     records = part.select(F.concat(text(header), F.col("part")).cast("string").alias("value"))
-    records.write.option("lineSep", _LINE * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("lineSep", _LINE * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
@@ -114,7 +115,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive in batch.column(0):
             rows, size = [], 0
-            for record in parse_records(archive.as_py()):
+            content = archive.as_py()
+            for record in parse_records(gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content):
                 rows.append(record)
                 size += len(record["block"])
                 if size > 4 << 20:
