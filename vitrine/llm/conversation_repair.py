@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,7 +57,6 @@ def _combine(left: Cell, right: Cell) -> Cell:
     return joined
 
 
-@cache
 def _inserted() -> Cell:
     """The cell of no rows: what insertions alone can do."""
     cell: Cell = {(p, p): (0, "") for p in range(4)}
@@ -70,9 +68,11 @@ def _inserted() -> Cell:
     return cell
 
 
-@cache
+_INSERTED = _inserted()
+
+
 def _row_cell(code: str) -> Cell:
-    """The cell of one row; ``code`` is as in ``_row_code``."""
+    """The cell of one row; ``code`` is the role's initial, in upper case if the row is truncated, or ``-`` if it must go."""
     cell: Cell = {(p, p): (COSTS["D"], "D") for p in range(4)}
     if code != "-":
         extra = TRUNCATED_COST if code.isupper() else 0
@@ -81,16 +81,19 @@ def _row_cell(code: str) -> Cell:
                 _least(cell, (p, q), COSTS["K"] + extra, "K")
             if role != "s":
                 _least(cell, (p, q), COSTS["R"] + extra, "R")
-    return _combine(_combine(_inserted(), cell), _inserted())
+    return _combine(_combine(_INSERTED, cell), _INSERTED)
+
+
+_ROWS = {code: _row_cell(code) for code in "suaoSUAO-"}
 
 
 def parse_span(codes: str) -> Cell:
     """The cell of a run of rows, built from spans of doubling length."""
-    cells = [_row_cell(code) for code in codes]
+    cells = [_ROWS[code] for code in codes]
     while len(cells) > 1:
         pairs = [_combine(a, b) for a, b in zip(cells[::2], cells[1::2])]
         cells = pairs + cells[len(pairs) * 2 :]
-    return cells[0] if cells else _inserted()
+    return cells[0] if cells else _INSERTED
 
 
 class Repair(NamedTuple):
