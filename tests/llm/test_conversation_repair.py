@@ -28,7 +28,9 @@ def _cheapest(codes: str) -> tuple[int, str]:
         if code != "-":
             edits += [("K", code.lower(), cost), ("R", "u", 2 + cost), ("R", "a", 2 + cost)]
         choices.append(edits)
-    for edits in itertools.product(*choices):
+    for edits in sorted(itertools.product(*choices), key=lambda edits: sum(e[2] for e in edits)):
+        if best is not None and sum(e[2] for e in edits) > best[0]:
+            break  # insertions only add to the cost
         for gaps in itertools.product(fills, repeat=len(codes) + 1):
             roles = gaps[0][1] + "".join(e[1] + g[1] for e, g in zip(edits, gaps[1:]))
             if _sound(roles):
