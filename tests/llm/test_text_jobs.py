@@ -23,8 +23,8 @@ def table(spark, texts, **more):
     """Documents with ids from 0 on, and columns whose names the jobs use inside."""
     columns = {"source": lambda i: f"s{i % 3}", "id": lambda i: None, "key": lambda i: i} | more
     rows = [(i, text, *(of(i) for of in columns.values())) for i, text in enumerate(texts)]
-    kinds = {"id": "string", "key": "long", "source": "string", "lang": "string"}
-    return spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{c} {kinds[c]}" for c in columns))
+    kinds = {"id": "string", "source": "string", "lang": "string"}
+    return spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{c} {kinds.get(c, 'long')}" for c in columns))
 
 
 def test_near_duplicates_match_brute_force(spark):
@@ -155,6 +155,31 @@ def test_passages_go_whose_lines_stand_alone_before(spark):
     assert [r.text for r in rows[5:]] == [passage, "", texts[7], prose(51, 3), "", ""]
 
 
+def test_repeated_passages_match_brute_force(spark):
+    random = np.random.default_rng(60)
+    pool = [prose(600 + i, int(random.integers(1, 16))) for i in range(40)]
+    texts = []
+    for _ in range(120):
+        at = int(random.integers(0, 36))
+        texts.append("\n".join([*(pool[i] for i in random.integers(0, 40, 3)), *pool[at : at + int(random.integers(0, 6))], pool[random.integers(0, 40)]]))
+    seen, expected = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if len(" ".join(run).split()) >= line_dedup.LEAST_WORDS:
+                    if run in seen:
+                        gone |= {*range(a, b)}
+                    seen.add(run)
+        expected.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    docs = table(spark, texts, _id=lambda i: i, row=lambda i: i, gone=lambda i: i)
+    rows = line_dedup.remove_repeated_passages(spark, docs).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == expected and sum(r.lines_removed > 0 for r in rows) > 60
+    assert all(r._id == r.row == r.gone == r.doc_id for r in rows)
+    assert line_dedup.remove_repeated_passages(spark, docs.limit(0)).count() == 0
+
+
 def test_archives_give_every_page_back(spark):
     big = "".join(prose(i, 3000) for i in range(4))  # several segments and chunks
     pages = ["<p>é</p>", "<p>é</p>", None, "", big, big, "WARC/1.1\r\n\r\n\r\n0\r\n\r\n"]

@@ -1,12 +1,18 @@
-"""Remove passages that an earlier document already holds, by the least runs of lines.
+"""Remove passages that an earlier document already holds, by winnowing over the hashes of lines.
 
 Lines are cut further at sentence ends, so that a passage pasted into a longer
-line is found too. From every line on, and up to every line, the least run of
-whole lines with ``LEAST_WORDS`` words has a hash. The least runs inside a longer
-shared passage cover all its lines, and each stands wherever the passage does. So
-a line lies in a passage that stands earlier exactly if one of its least runs
-does, and the first position of every run is all that has to be known. The first
-occurrence of every line stays.
+line is found too. How repeats are found:
+
+1. The windows are the least runs of whole lines with ``LEAST_WORDS`` words, from
+   every line on and up to every line. The line with the least hash of a window is
+   its fingerprint. Equal windows have equal fingerprints, so every shared passage
+   of that length shares one.
+2. Fingerprints are joined with those that occur in more than one place. Most text
+   has none of these and is done with.
+3. From each such place the match is extended both ways, over the windows that chose
+   the fingerprint. The first position of every window is all that has to be known:
+   a line lies in a passage that stands earlier exactly if one of its windows does.
+4. The later occurrences go.
 """
 
 from __future__ import annotations
@@ -49,25 +55,45 @@ def least_runs(edges: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.divmod(np.unique(starts * len(edges) + ends), len(edges))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def fingerprints(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The line with the least hash of every run; of equal ones the first."""
+    order = np.argsort(lines, kind="stable")
+    rank = np.full(len(lines) + 1, len(lines))
+    rank[order] = np.arange(len(lines))
+    return order[np.minimum.reduceat(rank, np.stack([starts, ends], axis=1).reshape(-1))[::2]]
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every fingerprint of a text, with the runs that chose it."""
     for batch in batches:
         for first, texts in text_blocks(batch.column(1)):
             words = word_hashes(texts, lower=False)
-            lines = line_starts(words)
-            if not len(lines):
+            begin = line_starts(words)
+            if not len(begin):
                 continue
-            edges = np.append(lines, len(words.hashes))
+            edges = np.append(begin, len(words.hashes))
             starts, ends = least_runs(edges, words.bounds)
-            hashes = run_hashes(run_sums(run_hashes(run_sums(words.hashes), lines, edges[1:])), starts, ends)
-            text = np.searchsorted(words.bounds, lines[starts], side="right") - 1
-            before = np.searchsorted(lines, words.bounds)[text]
-            columns = [
-                batch.column(0).take(pa.array(first + text)),
-                pa.array(hashes.view(np.int64)),
+            if not len(starts):
+                continue
+            lines = run_hashes(run_sums(words.hashes), begin, edges[1:])
+            chosen = fingerprints(lines, starts, ends)
+            order = np.argsort(chosen, kind="stable")
+            starts, ends = starts[order], ends[order]
+            marks, offsets = np.unique(chosen[order], return_index=True)
+            before = np.searchsorted(begin, words.bounds)[np.searchsorted(words.bounds, begin[starts], side="right") - 1]
+            runs = [
+                pa.array(run_hashes(run_sums(lines), starts, ends).view(np.int64)),
                 pa.array(starts - before, pa.int32()),
                 pa.array(ends - starts, pa.int32()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "at", "n_lines"])
+            runs = pa.StructArray.from_arrays(runs, ["hash", "at", "n_lines"])
+            text = first + np.searchsorted(words.bounds, begin[marks], side="right") - 1
+            columns = [
+                pa.array(lines[marks].view(np.int64)),
+                batch.column(0).take(pa.array(text)),
+                pa.ListArray.from_arrays(pa.array(np.append(offsets, len(starts)), pa.int32()), runs),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["mark", "id", "runs"])
 
 
 def cut_lines(text: bytes, gone: list[int]) -> bytes:
@@ -94,10 +120,19 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str =
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(texts.dtypes)["id"]
-    runs = materialize(texts.mapInArrow(_runs, f"id {kind}, hash long, at int, n_lines int"), spark, "runs")
+    marks = texts.mapInArrow(_fingerprints, f"mark long, id {kind}, runs array<struct<hash: long, at: int, n_lines: int>>")
+    # Both sides of the joins below come from tables or texts, not from sums, so that Spark can split a frequent key.
+    repeated = materialize(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), spark, "fingerprints")
+    runs = materialize(marks.join(repeated, "mark", "left_semi").select("id", F.inline("runs")), spark, "runs")
     firsts = runs.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = runs.join(firsts.select("hash", "first"), "hash").where("id != first.id or at != first.at")
-    gone = later.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(at, at + n_lines - 1)")))).alias("_gone"))
-    joined = docs.drop("lines_removed").join(gone.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left")
-    shorter = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(arrow_column(_cut, "string", text_col, "_gone"))
-    return joined.withColumns({text_col: shorter, "lines_removed": F.coalesce(F.size("_gone"), F.lit(0))}).drop("_id", "_gone")
+    firsts = materialize(firsts.select("hash", "first"), spark, "first-runs")
+    later = runs.join(firsts, "hash").where("id != first.id or at != first.at")
+    gone = later.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(at, at + n_lines - 1)")))).alias("gone"))
+
+    kept = [column for column in docs.columns if column != "lines_removed"]
+    rows = docs.select(F.struct(*kept).alias("row"))  # so that no column of the input can clash
+    rows = rows.join(gone, F.col("row")[id_col] == F.col("id"), "left")
+    text = F.col("row")[text_col]
+    shorter = F.when(F.col("gone").isNull(), text).otherwise(arrow_column(_cut, "string", text, "gone"))
+    columns = [(shorter if column == text_col else F.col("row")[column]).alias(column) for column in kept]
+    return rows.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
