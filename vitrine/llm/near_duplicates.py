@@ -11,17 +11,17 @@ How links are found:
    pair of collections forms the key of one table, so 24 minhashes serve 66
    tables. Two sets of similarity 0.75 share some key with probability 0.9992,
    of 0.8 with 0.9999.
-3. In each table, the classes with one key are put in an order of that table's
-   own and paired with the first of them, the hub, and with the four before;
-   first inside each batch, then the hubs of all batches. A key that a third of
-   all rows share thus sends one row per batch through the shuffle, and no
-   group is expanded into all its pairs.
+3. In each table, the classes with one key are paired with the first of them, the
+   hub, and with the ``NEIGHBOURS`` before; first inside each batch, then the hubs
+   of all batches. A key that a third of all rows share thus sends one row per
+   batch through the shuffle, and no group is expanded into all its pairs. All
+   tables use one order, so a large group meets the same few hubs in each.
 4. Pairs whose set sizes or shingle histograms rule out the similarity go; the
    others are confirmed on the full sets of both texts.
-5. Texts that share a key with more texts than they were paired with, such as
-   pages of one template, may have further partners. All texts that share any
-   key are therefore joined on their rarest shingles, which finds every link
-   between two components that is still missing (see ``_missing_pairs``).
+5. Texts that share a key with texts of another component, such as pages of one
+   template, may have partners there that they were not paired with. They are
+   joined on their rarest shingles, which finds every link between two components
+   that is still missing (see ``_missing_pairs``).
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from vitrine.llm.text_arrays import mix, shingle_sets, text_blocks, word_hashes
 from vitrine.sources.storage import materialize
 
 COLLECTIONS, ROWS = 12, 2
-NEIGHBOURS = 4
+NEIGHBOURS = 2
 PERCENT = 75
 BINS = 128
 
@@ -74,25 +74,72 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair the classes of a batch that share a table's key: ``key``, ``id``, ``partner``.
+    """Pair the classes of a batch that share a table's key: ``key``, ``id``, ``partner``, ``n``.
 
-    Classes with one key are put in an order that differs from table to table.
-    The first is the hub, its own partner; every other one is paired with the
-    hub and with the ``NEIGHBOURS`` classes before it.
+    The first class of a key is the hub, its own partner; every other one is paired
+    with the hub and with the ``NEIGHBOURS`` classes before it. ``n`` is the number
+    of classes with the key in a row that names the hub, else 0.
     """
     for batch in batches:
         ids = batch.column(0).to_numpy()
         parts = batch.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, COLLECTIONS)
+        spread = mix(ids.view(np.uint64))
         for table, (i, j) in enumerate(combinations(range(COLLECTIONS), 2)):
             keys = mix(parts[:, i] * np.uint64(5) + mix(parts[:, j] + np.uint64(table)))
-            order = np.lexsort((mix(ids.view(np.uint64) * np.uint64(2 * table + 1)), keys))
+            order = np.lexsort((spread, keys))
             keys, own = keys[order].view(np.int64), ids[order]
             place = np.arange(len(own))
             hub = np.maximum.accumulate(np.where(np.diff(keys, prepend=~keys[:1]) != 0, place, 0))
+            sizes = np.bincount(hub, minlength=len(own))
             for back in range(NEIGHBOURS + 1):
                 at = place[place > hub + back] if back else place
                 partner = own[at - back] if back else own[hub]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(own[at]), pa.array(partner)], ["key", "id", "partner"])
+                n = np.zeros(len(at), np.int64) if back else sizes[hub]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(own[at]), pa.array(partner), pa.array(n)], ["key", "id", "partner", "n"])
+
+
+def _met(rows: DataFrame) -> DataFrame:
+    """Distinct pairs of classes that share a key: ``a``, ``b``, ``star``, ``open``.
+
+    ``star`` marks pairs of a class and its hub, and of a hub and the first hub of
+    its key. They connect all classes with a key. ``open`` marks those of them whose
+    key has classes that were not paired with each other.
+    """
+    within = rows.where("id != partner").select("id", "partner", (F.col("n") > 0).alias("star"), (F.col("n") > NEIGHBOURS + 1).alias("open"))
+    key = Window.partitionBy("key")
+    by_key = key.orderBy(F.xxhash64("id"), "id")
+    partners = [F.first("id").over(by_key), *(F.lag("id", back).over(by_key) for back in range(1, NEIGHBOURS + 1))]
+    batches = F.count("*").over(key)
+    unpaired = (F.sum("n").over(key) > batches) | (batches > NEIGHBOURS + 1)
+    hubs = rows.where("id = partner").select("id", F.array(*partners).alias("partners"), unpaired.alias("open"))
+    between = hubs.select("id", "open", F.posexplode("partners").alias("at", "partner")).where("id != partner")
+    every = within.union(between.select("id", "partner", F.col("at") == 0, F.col("open") & (F.col("at") == 0)))
+    return every.groupBy(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).agg(
+        F.bool_or("star").alias("star"), F.bool_or("open").alias("open")
+    )
+
+
+def _unsettled(spark: SparkSession, met: DataFrame, reached: DataFrame) -> DataFrame:
+    """Classes that may have a link to another component which they were not paired with: ``id``, ``component``.
+
+    The stars of a key join its hubs' stars to one tree. If its classes lie in
+    several components, so do the ends of some edge, and three steps from there
+    reach the whole tree.
+    """
+    of = lambda c: reached.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}"))
+    stars = met.where("star").join(of("a"), "a", "left").join(of("b"), "b", "left")
+    stars = stars.select("a", "b", "open", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b"))
+    stars = materialize(stars, spark, "stars")
+    edges = stars.select(F.col("a").alias("id"), F.col("b").alias("to"), F.col("of_b").alias("component"), "open", (F.col("of_a") != F.col("of_b")).alias("apart"))
+    edges = edges.union(stars.select("b", "a", "of_a", "open", F.col("of_a") != F.col("of_b")))
+    # An edge of a small group counts too if it leads to a hub whose key goes on in other batches.
+    wide = edges.where("open").select("id").distinct()
+    edges = materialize(edges.join(wide, "id", "left_semi"), spark, "edges")
+    found = edges.where("apart").select("id").distinct()
+    for _ in range(3):
+        found = edges.join(found, "id", "left_semi").select(F.col("to").alias("id")).union(found).distinct()
+    own = stars.select(F.col("a").alias("id"), F.col("of_a").alias("component")).union(stars.select("b", "of_b")).distinct()
+    return materialize(own.join(found, "id", "left_semi"), spark, "unsettled")
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,19 +236,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     )
     classes = materialize(classes.select("digest", "of.*"), spark, "classes")
 
-    rows = classes.select("id", "parts").mapInArrow(_table_rows, "key long, id long, partner long")
-    within = rows.where("id != partner").select("id", "partner")
-    by_key = Window.partitionBy("key").orderBy(F.xxhash64("key", "id"), "id")
-    partners = [F.first("id").over(by_key), *(F.lag("id", back).over(by_key) for back in range(1, NEIGHBOURS + 1))]
-    hubs = rows.where("id = partner").select("id", F.array(*partners).alias("partners"))
-    between = hubs.select("id", F.explode("partners").alias("partner")).where("id != partner")
-    pairs = within.union(between).select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
-    pairs = materialize(pairs, spark, "met")
-    reached = connected_components(spark, _links(spark, pairs, classes, texts))
-
-    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    met = met.join(reached, met["id"] == reached["node"], "left").select("id", F.coalesce("component", "id").alias("component"))
-    met = texts.join(materialize(met, spark, "members"), "id").select("id", "component", "text")
+    rows = classes.select("id", "parts").mapInArrow(_table_rows, "key long, id long, partner long, n long")
+    met = materialize(_met(rows), spark, "met")
+    reached = connected_components(spark, _links(spark, met.select("a", "b"), classes, texts))
+
+    met = texts.join(_unsettled(spark, met, reached), "id").select("id", "component", "text")
     missing = _links(spark, _missing_pairs(spark, met), classes, texts)
     reached = connected_components(spark, reached.union(missing))
     components = classes.join(reached, classes["id"] == reached["node"], "left").select(
