@@ -136,6 +136,26 @@ def test_benchmark_items_are_found(spark):
     assert all(r.m == [] for r in none)
 
 
+@pytest.mark.parametrize("size", [25, 40, 60])
+def test_edited_benchmark_items_are_found(size):
+    vocabulary = [f"{a}{b}" for a in WORDS for b in WORDS]
+    random = np.random.default_rng(size)
+    items = [[*random.choice(vocabulary, size)] for _ in range(200)]
+    match = decontamination.Matcher(tuple((i, " ".join(item)) for i, item in enumerate(items)))
+    around = lambda words: " ".join([*random.choice(vocabulary, 50), *words, *random.choice(vocabulary, 50)]).encode()
+    cut, at = size // 6, size // 2 if size > 30 else 1  # so that copies still reach the similarity
+    edits = {
+        "opening cut": lambda item: item[cut:],
+        "end cut": lambda item: item[:-cut],
+        "word changed": lambda item: [*item[:at], "changed", *item[at + 1 :]],
+        "word added": lambda item: [*item[:at], "added", *item[at:]],
+    }
+    for name, edit in edits.items():
+        found = match([around(edit(item)) for item in items])
+        recall = np.mean([any(m["item_id"] == i for m in ms) for i, ms in enumerate(found)])
+        assert recall >= 0.9, (name, recall)
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "\n".join(prose(20 + i, 12) for i in range(6))
     texts = [prose(30, 30) + "\n" + passage, passage + "\n" + prose(31, 30), prose(32, 30), passage, None, "", prose(33, 5) + "\n" + prose(33, 5)]
@@ -211,3 +231,15 @@ def test_toxicity_on_held_out_labels(spark):
     assert scores[120] < 0.5 and scores[121] < 0.5
     empty = toxicity.fit_toxicity(spark, docs, labels.limit(0))
     assert docs.select(toxicity.toxicity_score("text", empty)).first()[0] < 0.01
+
+
+def test_toxicity_from_few_labels(spark):
+    # Made-up insults mark the toxic half; the second model has capital letters only to go by.
+    texts = [prose(i, 30) + (" grubling snorfled" if i % 2 else "") for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(14)], "doc_id long, toxic int")
+    letters = ["".join(np.random.default_rng(i).choice([*"abcdefghijklmnopqrstuvwxyz   "], 200)) for i in range(40)]
+    for rows in (texts, [text.upper() if i % 2 else text for i, text in enumerate(letters)]):
+        docs = table(spark, rows)
+        model = toxicity.fit_toxicity(spark, docs, labels)
+        scores = [r[0] for r in docs.orderBy("doc_id").select(toxicity.toxicity_score("text", model)).collect()]
+        assert [score >= 0.5 for score in scores[14:]] == [bool(i % 2) for i in range(14, 40)], scores

@@ -1,8 +1,9 @@
 """Find benchmark items inside documents, exact or lightly edited.
 
-A document is read in windows of the size of the items. Each window and item has
-a SimHash of its words, 64 bits of which nearby texts share most. An index over
-blocks of 16 bits finds every item within ``RADIUS`` bits of a window: of four
+A document is read in windows of about the size of the items. Each window has a
+SimHash of its words, 64 bits of which nearby texts share most, and so have the
+first and the last window of each item, so that a copy may lack either end. An index over
+blocks of 16 bits finds every item window within ``RADIUS`` bits of a window: of four
 blocks, one must be within ``RADIUS // 4``. Candidates are verified by the exact
 similarity of their shingles of five words, each weighted by how often it
 occurs: the sum of lesser weights over the sum of greater ones.
@@ -60,10 +61,10 @@ def _near_blocks(radius: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Items of one window size, found by the blocks of their fingerprints."""
+    """Item windows of one size, found by the blocks of their fingerprints."""
 
-    def __init__(self, marks: np.ndarray, items: np.ndarray) -> None:
-        self.marks, self.items = marks, items
+    def __init__(self, marks: np.ndarray) -> None:
+        self.marks = marks
         near = _near_blocks(RADIUS // 4)
         self.blocks = []
         for shift in _BITS:
@@ -73,7 +74,7 @@ class ItemIndex:
             self.blocks.append((begin, order // len(near)))
 
     def near(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a window and an item whose fingerprints differ in at most ``RADIUS`` bits."""
+        """Pairs of a window and an indexed one whose fingerprints differ in at most ``RADIUS`` bits."""
         found = []
         for shift, (begin, entries) in zip(_BITS, self.blocks):
             keys = ((marks >> shift) & np.uint64(0xFFFF)).astype(np.int64)
@@ -81,7 +82,7 @@ class ItemIndex:
             window = np.repeat(np.arange(len(marks)), counts)
             entry = entries[np.arange(len(window)) + np.repeat(begin[keys] - np.cumsum(counts) + counts, counts)]
             close = np.bitwise_count(marks[window] ^ self.marks[entry]) <= RADIUS
-            found.append(np.stack([window[close], self.items[entry[close]]]))
+            found.append(np.stack([window[close], entry[close]]))
         return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
 
 
@@ -99,10 +100,11 @@ class Matcher:
         by_size: dict[int, list[int]] = {}
         for item, size in enumerate(self.sizes.tolist()):
             by_size.setdefault(window_size(size), []).append(item)
-        self.indexes = {
-            size: ItemIndex(np.concatenate([sim_hashes(vote_sums(words[item][:size], size), size, 1) for item in members]), np.array(members))
-            for size, members in by_size.items()
-        }
+        self.indexes = {}
+        for size, members in by_size.items():
+            ends = [(item, at) for item in members for at in sorted({0, int(self.sizes[item]) - size})]
+            marks = [sim_hashes(vote_sums(words[item][at : at + size], size), size, 1) for item, at in ends]
+            self.indexes[size] = ends, ItemIndex(np.concatenate(marks))
 
     def best_place(self, item: int, shingles: np.ndarray, near: int) -> tuple[float, int, int]:
         """The greatest similarity of an item to the words around a place, with its span.
@@ -112,7 +114,7 @@ class Matcher:
         width, own = self.width[item], self.shingles[item]
         slack = max(2, int(self.sizes[item]) // 8)
         begin = max(0, near - slack)
-        here = shingles[begin : near + len(own) + slack]
+        here = shingles[begin : max(0, near + len(own) + slack)]
         held = [*map(self.held[item].__contains__, here.tolist())]
         if sum(held) < SIMILARITY * len(own):
             return 0.0, 0, 0
@@ -133,20 +135,21 @@ class Matcher:
         best: list[dict[int, tuple[float, int, int]]] = [{} for _ in texts]
         sums = vote_sums(hashes, max(self.indexes))
         shingles = {width: windows(hashes, width) for width in {*self.width}}
-        for size, index in self.indexes.items():
+        for size, (ends, index) in self.indexes.items():
             if len(hashes) < size:
                 continue
             step = max(1, size // 10)
-            window, items = index.near(sim_hashes(sums, size, step))
+            window, entries = index.near(sim_hashes(sums, size, step))
             starts = window * step
             owners = np.searchsorted(bounds, starts, side="right") - 1
             tried: dict[tuple[int, int], int] = {}
-            for start, owner, item in zip(starts.tolist(), owners.tolist(), items.tolist()):
-                if start < tried.get((owner, item), -1):
+            for start, owner, entry in zip(starts.tolist(), owners.tolist(), entries.tolist()):
+                if start < tried.get((owner, entry), -1):
                     continue
-                tried[owner, item] = start + max(2, int(self.sizes[item]) // 8)
+                item, before = ends[entry]
+                tried[owner, entry] = start + max(2, int(self.sizes[item]) // 8)
                 width, (begin, end) = self.width[item], bounds[owner : owner + 2].tolist()
-                found = self.best_place(item, shingles[width][begin : max(begin, end - width + 1)], start - begin)
+                found = self.best_place(item, shingles[width][begin : max(begin, end - width + 1)], start - before - begin)
                 if found[0] >= SIMILARITY and found > best[owner].get(item, (0.0, 0, 0)):
                     best[owner][item] = found
         return [

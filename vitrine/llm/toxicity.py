@@ -29,8 +29,8 @@ TRAINING_ROWS = 20_000
 STEMS = (4, 5, 6, 8)
 """Word stems are the first so many bytes of a word."""
 
-LEAST_TEXTS, MOST_TERMS = 8, 6_000
-"""Toxic documents that must hold a term, and the number of terms in a model."""
+LEAST_SHARE, MOST_TERMS = 0.005, 6_000
+"""Share of the toxic documents that must hold a term, and the number of terms in a model."""
 
 PATTERNS = 2
 _COUNTS = "term long, toxic long, clean long"
@@ -133,21 +133,24 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col
     """A model for ``toxicity_score`` from labelled documents.
 
     Labelled rows beyond ``TRAINING_ROWS`` are not read; rows without a label or
-    id are passed over. Without any labels the model scores every text 0.
+    id are passed over. Without any labels, or if no term or pattern
+    tells the classes apart, the model scores every text 0.
     """
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("boolean").alias("_toxic"))
     chosen = chosen.dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_ROWS)
     # The sample is bounded by TRAINING_ROWS, so it can be sent to every task.
     sample = materialize(docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "_toxic"), spark, "labelled")
+    least = LEAST_SHARE * sample.where("_toxic").count()
     counts = sample.mapInArrow(_count_terms, _COUNTS).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     share = F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
-    best = counts.where(F.col("toxic") >= LEAST_TEXTS).withColumn("share", share).where("share > 0.8")
+    best = counts.where(F.col("toxic") >= least).withColumn("share", share).where("share > 0.8")
     best = np.array([(r["term"], r["toxic"], r["clean"]) for r in best.orderBy(F.desc(F.col("share") * F.sqrt("toxic")), "term").limit(MOST_TERMS).collect()], np.int64).reshape(-1, 3)
     best = best[np.argsort(best[:, 0].view(np.uint64))]
     terms = best[:, 0].copy().view(np.uint64)
     found = sample.select(arrow_column(partial(_present, terms=terms), "array<int>", "text").alias("found"), "_toxic").toPandas()
-    if not len(found) or not len(terms):
-        return {"terms": terms, "weights": np.zeros(len(terms) + PATTERNS), "bias": -30.0}
+    nothing = {"terms": terms, "weights": np.zeros(len(terms) + PATTERNS), "bias": -30.0}
+    if not len(found):
+        return nothing
     rows = np.repeat(np.arange(len(found)), found["found"].map(len))
     columns = np.concatenate([np.asarray(x, np.int64) for x in found["found"]]).astype(np.int64)
     voters = np.argsort(-best[:, 1], kind="stable")[:400]
@@ -157,8 +160,10 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col
     size, truth = len(voters), found["_toxic"].to_numpy(bool)
     for pattern in range(len(terms), len(terms) + PATTERNS):
         hits = truth[rows[columns == pattern]]
-        if len(hits) >= LEAST_TEXTS and hits.mean() > 0.8:
+        if len(hits) >= least and hits.sum() > 0.8 * (len(hits) + 1):
             place[pattern], size = size, size + 1
+    if not size:
+        return nothing
     votes = np.zeros((len(found), size), bool)
     votes[rows[place[columns] >= 0], place[columns][place[columns] >= 0]] = True
     target = label_model(votes, float(np.clip(truth.mean(), 0.001, 0.5)))
