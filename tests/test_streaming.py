@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from vitrine.plans import crawl, streams
 from vitrine.streaming import ingest
-from vitrine.streaming.upsert import read_current
+from vitrine.streaming.upsert import read_current, write_batch
 
 
 def _same(a, b) -> bool:
@@ -105,3 +105,11 @@ def test_sites_are_fetched_in_several_tasks(spark):
     urls = spark.range(60).selectExpr("id as product_id", "0 as image_no", "concat('http://made-up/', id) as url", "id % 12 as site_id", "cast(id as string) as path")
     rows = fetch_images(urls, made_up_fetcher, 0.0).select("site_id", F.col("content").cast("string").alias("task")).distinct().collect()
     assert len(rows) == 12 and len({r.task for r in rows}) > 2
+
+
+def test_large_rows_are_read_a_few_at_a_time(spark, scratch):
+    rows = spark.range(0, 1000, 1, 1)
+    write_batch(rows, rows, scratch, 0, rows_at_once=64)
+    (name,) = [n for n in os.listdir(f"{scratch}/rows/batch_id=0") if n.endswith(".parquet")]
+    written = pq.ParquetFile(f"{scratch}/rows/batch_id=0/{name}").metadata
+    assert max(written.row_group(i).num_rows for i in range(written.num_row_groups)) <= 64
