@@ -38,3 +38,11 @@ def test_vocabulary_orders_classes_as_text(spark):
     df = spark.createDataFrame(rows, "vector_id bigint, path string, head string, backbone string, split string, barcoded_product_id bigint, label bigint, embedding array<float>")
     voc = {r["class_id"]: (r["class_index"], r["classes"]) for r in labels.label_vocabulary(df).collect()}
     assert voc == {1000: (0, 2), 999: (1, 2)}
+
+
+def test_one_hot_of_many_classes(spark):
+    """The array is made in one piece, not value by value."""
+    rows = spark.createDataFrame([(0, 1), (0, 3), (2, 3), (99_999, 100_000)], "i int, n int")
+    targets = rows.select("i", "n", labels.one_hot(F.col("i"), F.col("n")).alias("t"))
+    assert all(r.t == [int(k == r.i) for k in range(r.n)] for r in targets.collect())
+    assert "lambda" not in targets._jdf.queryExecution().optimizedPlan().toString()
