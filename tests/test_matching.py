@@ -82,3 +82,20 @@ def test_every_query_gets_a_match_when_one_gallery_row_exists(spark):
     for slack in (1.0, 1.5):
         (r,) = nearest_neighbours(q, g, slack=slack).collect()
         assert (r["match_path"], r["prediction"], r["distance"]) == ("g", 9, 5.0)
+
+
+def test_vectors_are_fused_once_for_all_passes_of_the_search(spark, scratch, monkeypatch):
+    from vitrine.plans import matching
+
+    schema = "vector_id long, path string, head string, backbone string, split string, barcoded_product_id long, label long, embedding array<float>"
+    rows = [
+        (10 * i + k, f"{i}/img0.png", head, "made-up", split, 7, 1, [float(i)] * 32)
+        for i, split in enumerate(("train", "test", "valid"))
+        for k, head in enumerate(("brand", "category", "product_line", "barcode"))
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/image_vectors.parquet")
+    sides = []
+    monkeypatch.setattr(matching.mt, "nearest_neighbours", lambda *found, **_: sides.extend(found))
+    matching.fused_barcode_match(spark, scratch)
+    assert [side.select("path").first()[0] for side in sides] == ["1/img0.png", "0/img0.png"]
+    assert not any("image_vectors" in file for side in sides for file in side.inputFiles())
