@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 from images_for_tests import png
 from pyspark.sql import functions as F
 
 from vitrine.operators.crawl_runs import crawl_run, crawl_status, read_attempts, read_responses
+from vitrine.operators.fetch import _responses
 
 SCHEMA = "product_id long, image_no int, url string, site_id long, path string"
 
@@ -54,3 +57,15 @@ def test_stop_before_the_verdicts_asks_nobody_twice(spark, scratch):
 def test_images_never_asked_for(spark, scratch):
     found = crawl_status(_wanted(spark, 1), read_attempts(spark, f"{scratch}/none")).first()
     assert (found.requests, found.stored, found.http_status, found.reason) == (0, False, None, None)
+
+
+def test_large_contexts_are_not_held_all_at_once():
+    """The contexts are made up for the test: 20 MB in one batch."""
+    rows = [{"product_id": i, "image_no": 0, "url": f"http://made-up/{i}.png", "site_id": None, "path": f"{i}/img0.png", "context": b"x" * 20_000} for i in range(1000)]
+    batch = pa.RecordBatch.from_pylist(rows)
+    del rows
+    tracemalloc.start()
+    answers = sum(b.num_rows for b in _responses(iter([batch]), lambda url, context: (len(context), b"", None), 0.0))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert answers == 1000 and most < 5_000_000

@@ -18,10 +18,11 @@ import datetime as dt
 import time
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 Fetcher = Callable[..., tuple]
 
@@ -43,6 +44,8 @@ DEFAULT_TIMEOUT = 30.0
 
 RESPONSE_BYTES = 16 << 20
 """Bytes of responses that a fetching task holds before it hands them on."""
+ROWS_AT_ONCE = 64
+"""URLs that a fetching task takes out of a batch at a time."""
 
 
 def http_fetcher(timeout: float = DEFAULT_TIMEOUT) -> Fetcher:
@@ -67,46 +70,30 @@ def http_fetcher(timeout: float = DEFAULT_TIMEOUT) -> Fetcher:
     return fetch
 
 
-def _frame(responses: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(responses, columns=[f.name for f in RESPONSES.fields])
-    return frame.astype({"site_id": "Int64", "http_status": "Int32"})
+def _batch(responses: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(responses, schema=to_arrow_schema(RESPONSES))
 
 
-def fetch_images(
-    urls: DataFrame, fetcher: Fetcher, delay: float = 1.0, partitions: int | None = None, context: str | None = None
-) -> DataFrame:
-    """Fetch every URL of ``urls`` (``product_id, image_no, url, site_id, path``).
-
-    Returns one response row per URL in the image store's layout, stamped with
-    the time it was received. Each site is fetched by one task, one request at a
-    time; responses leave the task once they hold ``RESPONSE_BYTES``. ``context``
-    names a further column whose value the fetcher gets after the URL, such as
-    request headers.
-    """
-    # A stated count keeps Spark from merging the sites of a short list into one task.
-    partitions = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_site = urls.repartition(partitions, "site_id")
-    turn = F.row_number().over(Window.partitionBy("site_id").orderBy("path"))
-    ordered = by_site.withColumn("__turn", turn).sortWithinPartitions("__turn", "site_id")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ready: dict = {}
-        for pdf in batches:
-            out, size = [], 0
-            for row in pdf.itertuples(index=False):
-                site = None if pd.isna(row.site_id) else int(row.site_id)
+def _responses(batches: Iterator[pa.RecordBatch], fetcher: Fetcher, delay: float) -> Iterator[pa.RecordBatch]:
+    """The response to each URL. Only a few rows are held as Python objects, since a ``context`` may be large."""
+    ready: dict = {}
+    for batch in batches:
+        out, size = [], 0
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            for row in batch.slice(start, ROWS_AT_ONCE).to_pylist():
+                site = row["site_id"]
                 wait = ready.get(site, 0.0) - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
-                status, body, error = fetcher(row.url, row.context) if context else fetcher(row.url)
+                status, body, error = fetcher(row["url"], row["context"]) if "context" in row else fetcher(row["url"])
                 ready[site] = time.monotonic() + delay
                 out.append(
                     {
-                        "path": row.path,
-                        "product_id": int(row.product_id),
-                        "image_no": int(row.image_no),
+                        "path": row["path"],
+                        "product_id": row["product_id"],
+                        "image_no": row["image_no"],
                         "site_id": site,
-                        "source_url": row.url,
+                        "source_url": row["url"],
                         "fetched_at": dt.datetime.now(),
                         "http_status": None if status is None else int(status),
                         "error": error,
@@ -115,9 +102,27 @@ def fetch_images(
                 )
                 size += len(body or b"")
                 if size >= RESPONSE_BYTES:
-                    yield _frame(out)
+                    yield _batch(out)
                     out, size = [], 0
-            yield _frame(out)
+        yield _batch(out)
+
+
+def fetch_images(
+    urls: DataFrame, fetcher: Fetcher, delay: float = 1.0, partitions: int | None = None, context: str | None = None
+) -> DataFrame:
+    """Fetch every URL of ``urls`` (``product_id, image_no, url, site_id, path``).
+
+    Returns one response row per URL in the image store's layout, stamped with
+    the time it was received. Each site is fetched by one task, one request at a
+    time; responses leave the task once they hold ``RESPONSE_BYTES``. ``context``
+    names a further column whose value the fetcher gets after the URL, such as
+    request headers.
+    """
+    # A stated count keeps Spark from merging the sites of a short list into one task.
+    partitions = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_site = urls.repartition(partitions, "site_id")
+    turn = F.row_number().over(Window.partitionBy("site_id").orderBy("path"))
+    ordered = by_site.withColumn("__turn", turn).sortWithinPartitions("__turn", "site_id")
 
     more = [F.col(context).alias("context")] if context else []
-    return ordered.select("product_id", "image_no", "url", "site_id", "path", *more).mapInPandas(run, RESPONSES)
+    return ordered.select("product_id", "image_no", "url", "site_id", "path", *more).mapInArrow(lambda batches: _responses(batches, fetcher, delay), RESPONSES)
