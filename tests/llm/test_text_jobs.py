@@ -56,6 +56,33 @@ def test_near_duplicates_inside_a_template(spark):
     assert {r.doc_id: r.component_id for r in found} == {page: page - page % 2 if page < 60 else page for page in range(400)}
 
 
+def test_unsettled_texts_of_a_large_group_are_found_without_following_pairs(spark, monkeypatch):
+    written = []
+    write = near_duplicates.materialize
+
+    def counted(rows, *names):
+        written.append(write(rows, *names))
+        return written[-1]
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    # Every text shares keys with each of four hubs; the last one lies in a component of its own.
+    met = spark.createDataFrame([(hub, i, True, True) for hub in range(4) for i in range(4, 40)], "a long, b long, star boolean, open boolean")
+    reached = spark.createDataFrame([(i, 0) for i in range(39)], "node long, component long")
+    found = near_duplicates._unsettled(spark, met, reached).collect()
+    assert sorted((r.id, r.component) for r in found) == [(i, 0) for i in range(39)] + [(39, 39)]
+    assert max(rows.count() for rows in written) <= 40
+
+
+def test_components_are_first_compared_by_their_central_texts(spark):
+    rows = [(7, i, 1, 100, 75 + i % 25) for i in range(25)] + [(7, 99, 2, 100, 90)]
+    starts = spark.createDataFrame(rows, "shingle long, id long, component long, size long, rest int")
+    central = near_duplicates._central(starts)
+    assert sorted(r.id for r in central.collect()) == [*range(25 - near_duplicates.CENTRAL, 25), 99]
+    pairs = lambda rows: sorted((r.a, r.b) for r in near_duplicates._missing_pairs(rows).collect())
+    assert pairs(central) == [(i, 99) for i in range(17, 25)]
+    assert set(pairs(central)) < set(pairs(starts))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark, table(spark, ["x"]).limit(0)).count() == 0
 

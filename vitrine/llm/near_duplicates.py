@@ -21,7 +21,9 @@ How links are found:
 5. Texts that share a key with texts of another component, such as pages of one
    template, may have partners there that they were not paired with. They are
    joined on their rarest shingles, which finds every link between two components
-   that is still missing (see ``_missing_pairs``).
+   that is still missing (see ``_starts``). The ``CENTRAL`` texts of each component
+   come first: most components that belong together are linked through them, and
+   only the texts of those still apart are all compared.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ from vitrine.sources.storage import materialize
 
 COLLECTIONS, ROWS = 12, 2
 NEIGHBOURS = 2
+CENTRAL = 8
 PERCENT = 75
 BINS = 128
 
@@ -123,23 +126,21 @@ def _unsettled(spark: SparkSession, met: DataFrame, reached: DataFrame) -> DataF
     """Classes that may have a link to another component which they were not paired with: ``id``, ``component``.
 
     The stars of a key join its hubs' stars to one tree. If its classes lie in
-    several components, so do the ends of some edge, and three steps from there
-    reach the whole tree.
+    several components, each of these components holds an end of an edge of the
+    tree that leads to another one. So a look at each edge by itself is enough,
+    and no edge is followed to the next.
     """
-    of = lambda c: reached.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}"))
-    stars = met.where("star").join(of("a"), "a", "left").join(of("b"), "b", "left")
-    stars = stars.select("a", "b", "open", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b"))
-    stars = materialize(stars, spark, "stars")
-    edges = stars.select(F.col("a").alias("id"), F.col("b").alias("to"), F.col("of_b").alias("component"), "open", (F.col("of_a") != F.col("of_b")).alias("apart"))
-    edges = edges.union(stars.select("b", "a", "of_a", "open", F.col("of_a") != F.col("of_b")))
     # An edge of a small group counts too if it leads to a hub whose key goes on in other batches.
-    wide = edges.where("open").select("id").distinct()
-    edges = materialize(edges.join(wide, "id", "left_semi"), spark, "edges")
-    found = edges.where("apart").select("id").distinct()
-    for _ in range(3):
-        found = edges.join(found, "id", "left_semi").select(F.col("to").alias("id")).union(found).distinct()
-    own = stars.select(F.col("a").alias("id"), F.col("of_a").alias("component")).union(stars.select("b", "of_b")).distinct()
-    return materialize(own.join(found, "id", "left_semi"), spark, "unsettled")
+    stars = met.where("star")
+    wide = stars.where("open").select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("wide", F.lit(True))
+    known = wide.join(reached.withColumnRenamed("node", "id"), "id", "full")
+    of = lambda c: known.select(F.col("id").alias(c), F.struct(F.coalesce("component", "id").alias("component"), "wide").alias(f"of_{c}"))
+    edges = stars.join(of("a"), "a", "left").join(of("b"), "b", "left").where("of_a.wide or of_b.wide")
+    component = lambda c: F.coalesce(f"of_{c}.component", c)
+    ends = F.array(*[F.struct(F.col(c).alias("id"), component(c).alias("component")) for c in "ab"])
+    ends = edges.select(F.explode(ends).alias("end"), (component("a") != component("b")).alias("apart"))
+    found = materialize(ends.groupBy("end.id", "end.component").agg(F.bool_or("apart").alias("apart")), spark, "ends")
+    return materialize(found.join(found.where("apart").select("component").distinct(), "component", "left_semi").select("id", "component"), spark, "unsettled")
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +154,8 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["shingle", "id", "component", "size"])
 
 
-def _missing_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """All pairs of texts from two components that can reach the similarity: ``a``, ``b``.
+def _starts(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """The shingles in which texts of two components have to meet: ``shingle``, ``id``, ``component``, ``size``, ``rest``.
 
     ``texts`` has ``id``, ``component`` and ``text``. Each set is put in one
     order for all texts: first the shingles that only one component holds, then
@@ -168,7 +169,18 @@ def _missing_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
     rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "shingle"))
     starts = shingles.join(held.where("low < high").select("shingle", "n"), "shingle").withColumn("rest", rest)
     starts = starts.where(f"100 * rest >= {PERCENT} * size").select("shingle", "id", "component", "size", "rest")
-    starts = materialize(starts, spark, "starts")
+    return materialize(starts, spark, "starts")
+
+
+def _central(starts: DataFrame) -> DataFrame:
+    """The rows of the ``CENTRAL`` texts of each component that have most in common with other components."""
+    common = starts.groupBy("component", "id").agg((F.max("rest") / F.max("size")).alias("common"))
+    rank = F.row_number().over(Window.partitionBy("component").orderBy(F.desc("common"), "id"))
+    return starts.join(common.withColumn("rank", rank).where(F.col("rank") <= CENTRAL).select("id"), "id", "left_semi")
+
+
+def _missing_pairs(starts: DataFrame) -> DataFrame:
+    """All pairs of texts from two components that can reach the similarity: ``a``, ``b``."""
     smaller = starts.where(f"{100 + PERCENT} * rest >= {2 * PERCENT} * size").alias("s")
     both = smaller.join(starts.alias("t"), "shingle").where("s.component != t.component and s.size <= t.size")
     both = both.where(f"{100 + PERCENT} * least(s.rest, t.rest) >= {PERCENT} * (s.size + t.size)")
@@ -241,8 +253,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     reached = connected_components(spark, _links(spark, met.select("a", "b"), classes, texts))
 
     met = texts.join(_unsettled(spark, met, reached), "id").select("id", "component", "text")
-    missing = _links(spark, _missing_pairs(spark, met), classes, texts)
-    reached = connected_components(spark, reached.union(missing))
+    starts = _starts(spark, met)
+    reached = connected_components(spark, reached.union(_links(spark, _missing_pairs(_central(starts)), classes, texts)))
+    now = reached.select(F.col("node").alias("id"), F.col("component").alias("now"))
+    starts = starts.join(now, "id", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
+    reached = connected_components(spark, reached.union(_links(spark, _missing_pairs(starts), classes, texts)))
     components = classes.join(reached, classes["id"] == reached["node"], "left").select(
         "digest", F.coalesce("component", "id").alias("component")
     )
