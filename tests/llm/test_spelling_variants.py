@@ -54,3 +54,11 @@ def test_words_of_texts(spark):
 
 def test_no_words(spark):
     assert sv.spelling_variants(spark, spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_no_table_of_words_is_sent_whole_to_every_task(spark, capsys):
+    words = spark.createDataFrame([("letter", 50), ("leter", 5), ("letters", 9)], "word string, n long")
+    sv.near_words(spark, words).explain()
+    sv.spelling_variants(spark, words).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "BroadcastHashJoin" not in plans

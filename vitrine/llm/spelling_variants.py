@@ -30,6 +30,8 @@ PREFIX = 3
 PIVOTS = 2
 CLASSES = 1 << 16
 """Bigrams are counted in so many classes at most, which bounds the table of their frequencies."""
+SHUFFLED = "merge"
+"""Join hint for tables of words. Their files are small, but not the rows made of them, so none is sent whole to every task."""
 
 
 def text_words(text: str | Column, least: int = LEAST_LETTERS) -> Column:
@@ -102,7 +104,7 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
         "word", "pivot.gram", (F.col("letters") + F.col("move.more")).alias("letters"), (F.col("pivot.place") + F.col("move.later")).alias("place")
     )
     sought = sought.withColumn("side", side).select(F.col("word").alias("other"), key)
-    a, b = sought.alias("a"), held.alias("b")
+    a, b = sought.alias("a"), held.alias("b").hint(SHUFFLED)
     pairs = a.join(b, [F.col("a.key") == F.col("b.key"), F.levenshtein("a.other", "b.word", 1) == 1]).select("word", "other")
     return pairs.union(pairs.select("other", "word")).distinct()
 
@@ -116,10 +118,10 @@ def spelling_variants(spark: SparkSession, words: DataFrame) -> DataFrame:
     there are few steps and no circles.
     """
     words = materialize(words, spark, "words")
-    near = near_words(spark, words).join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other")
+    near = near_words(spark, words).join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")).hint(SHUFFLED), "other")
     best = F.min(F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("form")))
     near = near.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
-    known = words.join(near, "word", "left").withColumn("common", -F.col("best.less") >= COMMONER * F.col("n"))
+    known = words.join(near.hint(SHUFFLED), "word", "left").withColumn("common", -F.col("best.less") >= COMMONER * F.col("n"))
     known = known.select(
         "word",
         "n",
@@ -130,9 +132,9 @@ def spelling_variants(spark: SparkSession, words: DataFrame) -> DataFrame:
     known = materialize(known, spark, "forms")
     steps = known.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
-        further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        further = steps.select(F.col("word").alias("root"), F.col("root").alias("next")).hint(SHUFFLED)
         steps = materialize(steps.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), spark, "roots")
         if steps.where("moved").isEmpty():
             break
         steps = steps.drop("moved")
-    return known.join(steps.drop("moved"), "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return known.join(steps.drop("moved").hint(SHUFFLED), "word", "left").withColumn("root", F.coalesce("root", "word"))
