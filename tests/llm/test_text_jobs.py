@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,17 @@ def test_secrets_and_their_owners(spark):
     assert [(f.kind, f.start, f.end) for f in found[7]][0] == ("access", 0, 20)
 
 
+def test_secret_patterns_read_only_texts_in_which_they_can_match(monkeypatch):
+    # Made-up credentials and deliberately broken UTF-8.
+    texts = [b"plain words, a token of thanks", b"\xff to\xe2\x84\xaaen=abcdefgh token=abcdefgh", b"AKIA" + b"B2" * 8, b"\xc3ghp_" + b"x.Y7" * 6, b"/a-long/path/of/many/letters/7", None, b""]
+    plain = [secret_scan.find_candidates((text or b"").decode("utf-8", "replace")) for text in texts]
+    asked, search = [], secret_scan.find_candidates
+    monkeypatch.setattr(secret_scan, "find_candidates", lambda text, kinds: asked.append(kinds) or search(text, kinds))
+    assert secret_scan._scan(pa.array(texts, pa.binary())).to_pylist() == plain
+    assert [len(found) for found in plain] == [0, 1, 1, 1, 1, 0, 0]
+    assert asked == [[0], [1], [3], [4]]
+
+
 def test_text_statistics_match_brute_force(spark):
     texts = [*ODD, "a b c d e f g h i " * 3, "Same line here.\nSame line here.\n\n\nother", prose(7, 40), "Home | News | Shop | About | Help\n" + prose(8, 30)]
     rows = table(spark, texts).select("text", line_quality.text_statistics("text").alias("c")).collect()

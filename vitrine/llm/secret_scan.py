@@ -9,9 +9,11 @@ opaque strings without a telling name are reported only if they look live.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from hashlib import blake2b
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,22 +26,34 @@ MOST_OWNERS = 2
 KINDS = ("assign", "access", "hex", "provider", "opaque")
 """Kinds of findings; the first three are always reported."""
 
-# Each kind's pattern, the group that holds the secret, and its least length.
+# Each kind's pattern, the group that holds the secret, its least length, and what
+# every text with such a secret matches: without looking around, so that it is found in linear time.
 _PATTERNS = (
-    (re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII), 1, 6),
-    (re.compile(r"(?=A)AKIA[A-Z0-9]+"), 0, 20),
-    (re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}"), 0, 24),
+    (
+        re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII),
+        1,
+        6,
+        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}""",
+    ),
+    (re.compile(r"(?=A)AKIA[A-Z0-9]+"), 0, 20, r"AKIA[A-Z0-9]{16}"),
+    (re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}"), 0, 24, r"[0-9a-f]{24}"),
     # Prefixes that code hosts, chat services and payment services give their tokens, and signed web tokens.
-    (re.compile(r"\b(?:gh[pousr]_|xox[abprs]-|sk_live_|rk_live_|AIza|eyJ)[A-Za-z0-9_.-]{16,}"), 0, 20),
-    (re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}={0,2}"), 0, 24),
+    (
+        re.compile(r"\b(?:gh[pousr]_|xox[abprs]-|sk_live_|rk_live_|AIza|eyJ)[A-Za-z0-9_.-]{16,}"),
+        0,
+        20,
+        r"(?:gh[pousr]_|xox[abprs]-|sk_live_|rk_live_|AIza|eyJ)[A-Za-z0-9_.-]{16}",
+    ),
+    (re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}={0,2}"), 0, 24, r"[A-Za-z0-9+/_-]{24}"),
 )
 _FOUND = "array<struct<start: int, kind: int, end: int, value: binary>>"
 
 
-def find_candidates(text: str) -> list[dict]:
-    """Spans by start, then kind, in characters, with a hash of the secret."""
+def find_candidates(text: str, kinds: Sequence[int] = range(len(_PATTERNS))) -> list[dict]:
+    """Spans by start, then kind, in characters, with a hash of the secret; ``kinds`` that can't occur may be left out."""
     found = []
-    for kind, (pattern, group, least) in enumerate(_PATTERNS):
+    for kind in kinds:
+        pattern, group, least, _ = _PATTERNS[kind]
         for match in pattern.finditer(text):
             value = match[group]
             if len(value) < least or kind == 4 and (value.isdigit() or any(f["start"] < match.end() and match.start() < f["end"] for f in found)):
@@ -49,8 +63,16 @@ def find_candidates(text: str) -> list[dict]:
 
 
 def _scan(texts: pa.Array) -> pa.Array:
+    """Candidates of each text. Few texts hold any, so each pattern only reads those in which it can match."""
+    texts = texts.cast(pa.binary())
+    hits = zip(*(pc.match_substring_regex(texts, needed).to_pylist() for *_, needed in _PATTERNS))
+    found = []
+    for _, block in text_blocks(texts):
+        for text, hit in zip(block, hits):
+            kinds = [kind for kind, possible in enumerate(hit) if possible]
+            found.append(find_candidates(text.decode("utf-8", "replace"), kinds) if kinds else [])
     kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("value", pa.binary())]))
-    return pa.array([find_candidates(text.decode("utf-8", "replace")) for _, block in text_blocks(texts) for text in block], kind)
+    return pa.array(found, kind)
 
 
 def find_secrets(
