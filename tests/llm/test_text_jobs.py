@@ -195,6 +195,24 @@ def test_edited_benchmark_items_are_found(size):
         assert recall >= 0.9, (name, recall)
 
 
+def test_only_texts_that_share_enough_with_an_item_get_fingerprints(monkeypatch):
+    vocabulary = [f"{a}{b}" for a in WORDS for b in WORDS]
+    random = np.random.default_rng(9)
+    words = lambda n: [*random.choice(vocabulary, n)]
+    items = [words(size) for size in (3, 4, 5, 20, 20, 45, 150)]
+    match = decontamination.Matcher(tuple((i, " ".join(item)) for i, item in enumerate(items)))
+    apart = [word for item in items[3:] for word in [*item[:6], *words(60)]]  # shares with all, too little with any
+    whole = [[*words(40), *item, *words(40)] for item in items[3:]]
+    texts = [" ".join(text).encode() for text in ([], words(300), apart, *whole, items[4][2:], words(3))]
+    asked, votes = [], decontamination.vote_sums
+    monkeypatch.setattr(decontamination, "vote_sums", lambda hashes, size: asked.append(size) or votes(hashes, size))
+    assert match(texts[:3]) == [[], [], []] and not asked
+    found = match(texts)
+    assert asked and [[m["item_id"] for m in ms] for ms in found] == [[], [], [], [3], [4], [5], [6], [4], []]
+    monkeypatch.setattr(match, "likely_texts", lambda *_: range(len(texts)))
+    assert match(texts) == found
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "\n".join(prose(20 + i, 12) for i in range(6))
     texts = [prose(30, 30) + "\n" + passage, passage + "\n" + prose(31, 30), prose(32, 30), passage, None, "", prose(33, 5) + "\n" + prose(33, 5)]

op7_decontamination: fingerprint only texts that share enough with an item

Symptom: op7_decontamination spends most of its CPU seconds in Python, although few documents hold a benchmark item.
Evidence: over 0.10 GB of documents Python took 326 CPU seconds a GB. A profile showed most of it in summing votes and looking up SimHashes for windows of every text, while an item only counts if most of its shingles are there.
Fix: look up the shingles first and compute SimHashes only in texts with enough of an item size's shingles close together. Matches still come from the SimHash index and stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 383 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2275 -> 912 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 56 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 211 -> 176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,6 +7,9 @@ blocks of 16 bits finds every item window within ``RADIUS`` bits of a window: of
 blocks, one must be within ``RADIUS // 4``. Candidates are verified by the exact
 similarity of their shingles of five words, each weighted by how often it
 occurs: the sum of lesser weights over the sum of greater ones.
+
+Most texts share few shingles with any item, too few for that similarity. Windows
+get a SimHash only in texts with enough shared shingles close together.
 """
 
 from __future__ import annotations
@@ -55,6 +58,11 @@ def sim_hashes(sums: np.ndarray, size: int, step: int) -> np.ndarray:
     return np.packbits(sums[size::step] - sums[: len(sums) - size : step] > 0, axis=1).view(np.uint64).reshape(-1)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among the known ones, which are sorted."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _near_blocks(radius: int) -> np.ndarray:
     """All 16-bit patterns with at most ``radius`` bits set."""
     return np.array([sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(16), n)], np.uint64)
@@ -97,11 +105,16 @@ class Matcher:
         words = [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
         self.shingles = [windows(own, width) for own, width in zip(words, self.width)]
         self.held = [frozenset(own.tolist()) for own in self.shingles]
+        self.slack = [max(2, int(size) // 8) for size in self.sizes]
+        self.every = {width: np.unique(np.concatenate([own for own, w in zip(self.shingles, self.width) if w == width])) for width in {*self.width}}
         by_size: dict[int, list[int]] = {}
         for item, size in enumerate(self.sizes.tolist()):
             by_size.setdefault(window_size(size), []).append(item)
-        self.indexes = {}
+        self.indexes, self.known, self.least, self.reach = {}, {}, {}, {}
         for size, members in by_size.items():
+            self.known[size] = np.unique(np.concatenate([self.shingles[item] for item in members]))
+            self.least[size] = SIMILARITY * min(len(self.shingles[item]) for item in members)
+            self.reach[size] = max(len(self.shingles[item]) + 2 * self.slack[item] for item in members)
             ends = [(item, at) for item in members for at in sorted({0, int(self.sizes[item]) - size})]
             marks = [sim_hashes(vote_sums(words[item][at : at + size], size), size, 1) for item, at in ends]
             self.indexes[size] = ends, ItemIndex(np.concatenate(marks))
@@ -111,8 +124,7 @@ class Matcher:
 
         ``shingles`` are all of the text's, of the item's width.
         """
-        width, own = self.width[item], self.shingles[item]
-        slack = max(2, int(self.sizes[item]) // 8)
+        width, own, slack = self.width[item], self.shingles[item], self.slack[item]
         begin = max(0, near - slack)
         here = shingles[begin : max(0, near + len(own) + slack)]
         held = [*map(self.held[item].__contains__, here.tolist())]
@@ -130,24 +142,40 @@ class Matcher:
             best = max(best, (similarity, -(begin + start), begin + stop + width - 1))
         return best[0], -best[1], best[2]
 
+    def likely_texts(self, size: int, shingles: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> list[int]:
+        """Texts that can hold an item of a window size; ``places`` are those of the shingles that any item has.
+
+        ``best_place`` wants ``least`` shingles of an item among ``reach`` in a row.
+        """
+        places = places[_among(shingles[places], self.known[size])]
+        together = np.searchsorted(places, places + self.reach[size]) - np.arange(len(places))
+        return np.unique(np.searchsorted(bounds, places[together >= self.least[size]], side="right") - 1).tolist()
+
     def __call__(self, texts: list[bytes]) -> list[list[dict]]:
         hashes, bounds, *_ = word_hashes(texts)
         best: list[dict[int, tuple[float, int, int]]] = [{} for _ in texts]
-        sums = vote_sums(hashes, max(self.indexes))
-        shingles = {width: windows(hashes, width) for width in {*self.width}}
+        shingles = {width: windows(hashes, width) for width in self.every}
+        places = {width: np.flatnonzero(_among(shingles[width], known)) for width, known in self.every.items()}
         for size, (ends, index) in self.indexes.items():
-            if len(hashes) < size:
+            step, width = max(1, size // 10), min(5, size)
+            starts, marks = [], []
+            for owner in self.likely_texts(size, shingles[width], places[width], bounds):
+                first = -(-int(bounds[owner]) // step) * step  # every step-th word of the block starts a window
+                own = hashes[first : int(bounds[owner + 1]) - 1 + size]
+                if len(own) >= size:
+                    marks.append(sim_hashes(vote_sums(own, size), size, step))
+                    starts.append(first + step * np.arange(len(marks[-1])))
+            if not marks:
                 continue
-            step = max(1, size // 10)
-            window, entries = index.near(sim_hashes(sums, size, step))
-            starts = window * step
+            window, entries = index.near(np.concatenate(marks))
+            starts = np.concatenate(starts)[window]
             owners = np.searchsorted(bounds, starts, side="right") - 1
             tried: dict[tuple[int, int], int] = {}
             for start, owner, entry in zip(starts.tolist(), owners.tolist(), entries.tolist()):
                 if start < tried.get((owner, entry), -1):
                     continue
                 item, before = ends[entry]
-                tried[owner, entry] = start + max(2, int(self.sizes[item]) // 8)
+                tried[owner, entry] = start + self.slack[item]
                 width, (begin, end) = self.width[item], bounds[owner : owner + 2].tolist()
                 found = self.best_place(item, shingles[width][begin : max(begin, end - width + 1)], start - before - begin)
                 if found[0] >= SIMILARITY and found > best[owner].get(item, (0.0, 0, 0)):
